@@ -1 +1,59 @@
-def streaming_minhash_signatures(spark, data_dir): raise NotImplementedError
+"""Maintain each product's MinHash signature as rating events stream in."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastegraph.operators.minhash import minhash_signatures
+from tastegraph.session import run_dir
+from tastegraph.streaming.common import read_batches, run_to_end, table_source
+
+NUM_HASHES = 180
+HASH_SEED = 1
+
+
+def batch_signatures(events: DataFrame) -> DataFrame:
+    """Signatures of the products in one micro-batch over the users seen in it (any rating)."""
+    return minhash_signatures(events, NUM_HASHES, HASH_SEED)
+
+
+def current_signatures(spark: SparkSession, table_dir: str, num_hashes: int = NUM_HASHES) -> DataFrame:
+    """Element-wise minimum of every batch's signature per product.
+
+    The minimum over the union of batches equals the signature of the union
+    of their audiences, so late rows and repeats can only lower a value to
+    its true minimum.
+    """
+    batches = read_batches(spark, table_dir)
+    mins = [F.min(F.col("signature")[k]).alias(f"h{k}") for k in range(num_hashes)]
+    return batches.groupBy("product_id").agg(*mins).select(
+        "product_id", F.array(*[F.col(f"h{k}") for k in range(num_hashes)]).alias("signature")
+    )
+
+
+def compact(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
+    """Fold all batch folders into one folder of one signature per product at a new path."""
+    current_signatures(spark, table_dir).write.mode("errorifexists").parquet(os.path.join(compacted_dir, "batch_id=0"))
+
+
+def run_signature_stream(
+    spark: SparkSession,
+    source: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume the events under ``source`` and return the current signatures."""
+    run_to_end(spark, source, table_dir, checkpoint_dir, batch_signatures, max_files_per_trigger, None)
+    return current_signatures(spark, table_dir)
+
+
+def streaming_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all rating events of a data folder into fresh signatures; return them."""
+    base = run_dir(spark, "minhash_signatures")
+    return run_signature_stream(
+        spark, table_source(data_dir, "video_ratings"), os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    )

@@ -1 +1,60 @@
-def streaming_product_rater_counts(spark, data_dir): raise NotImplementedError
+"""Maintain each product's distinct-rater and row counts over the stream of rating events."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastegraph.functions.ratings import has_rating
+from tastegraph.session import run_dir
+from tastegraph.streaming.common import read_batches, run_to_end, table_source
+
+
+def rows_per_rater(events: DataFrame) -> DataFrame:
+    """Per (product_id, user_id): the number of rows with a present rating."""
+    return (
+        events.filter(has_rating(F.col("rating")))
+        .groupBy("product_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def product_rater_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """product_id, n_raters (distinct users), n_rows (counting rows, repeats included).
+
+    Batch partials are summed per (product, user) first, so a user seen in
+    several batches counts once as a rater; the per-product step is a
+    plain partial-aggregated count and sum, safe for the hot product.
+    """
+    per_rater = read_batches(spark, table_dir).groupBy("product_id", "user_id").agg(F.sum("n_rows").alias("n_rows"))
+    return per_rater.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_raters"), F.sum("n_rows").cast("long").alias("n_rows")
+    )
+
+
+def compact(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
+    """Fold all batch folders into one (product_id, user_id, n_rows) folder at a new path."""
+    merged = read_batches(spark, table_dir).groupBy("product_id", "user_id").agg(F.sum("n_rows").alias("n_rows"))
+    merged.write.mode("errorifexists").parquet(os.path.join(compacted_dir, "batch_id=0"))
+
+
+def run_rater_counts(
+    spark: SparkSession,
+    source: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume the events under ``source`` and return the current per-product counts."""
+    run_to_end(spark, source, table_dir, checkpoint_dir, rows_per_rater, max_files_per_trigger, None)
+    return product_rater_counts(spark, table_dir)
+
+
+def streaming_product_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all rating events of a data folder into fresh counts; return them."""
+    base = run_dir(spark, "product_rater_counts")
+    return run_rater_counts(
+        spark, table_source(data_dir, "video_ratings"), os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    )
