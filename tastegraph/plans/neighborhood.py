@@ -101,4 +101,21 @@ def user_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RatingData(spark, data_dir)
     return predict.user_mean_baseline(d.requests, d.train)
 
-
+# Jobs of this module, by name.
+JOB_NAMES = [
+    "co_rated_products",
+    "co_rating_users",
+    "user_pearson_weights",
+    "product_pearson_weights",
+    "amplified_user_weights",
+    "gated_product_weights",
+    "top_product_weights",
+    "user_based_raw_predictions",
+    "user_based_no_factor_predictions",
+    "user_based_amplified_predictions",
+    "item_based_raw_predictions",
+    "item_based_train_neighbors_predictions",
+    "rescaled_item_based_predictions",
+    "product_mean_baseline",
+    "user_mean_baseline",
+]

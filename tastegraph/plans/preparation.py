@@ -121,4 +121,25 @@ def leave_one_out_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training rating, the user's mean over their other products."""
     return profiles.leave_one_out_means(RatingData(spark, data_dir).train)
 
-
+# Jobs of this module, by name.
+JOB_NAMES = [
+    "latest_ratings",
+    "invalid_rating_rows",
+    "rating_load_audit",
+    "conflicting_rating_keys",
+    "holdout_orphans",
+    "scoring_requests",
+    "holdout_overlap_keys",
+    "training_ratings",
+    "cold_start_requests",
+    "training_split_counts",
+    "one_rating_per_user",
+    "rating_matrix_shape",
+    "product_audiences",
+    "user_profiles",
+    "product_profiles",
+    "user_means",
+    "product_means",
+    "product_popularity",
+    "leave_one_out_means",
+]
