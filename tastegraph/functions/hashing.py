@@ -31,7 +31,16 @@ def hash_coefficients(num_hashes: int = 180, seed: int = 1) -> tuple[tuple[int,
     )
 
 
+def minhash_sql(member: str, a: int, b: int) -> str:
+    """SQL text of h(x) = (a * pmod(x, P) + b) mod P for a 64-bit member column.
+
+    All operands stay below 2^62, inside a signed 64-bit long.
+    """
+    p = MERSENNE_PRIME
+    return f"(({a}L * pmod(CAST({member} AS BIGINT), {p}L) + {b}L) % {p}L)"
+
+
 def minhash_value(member: Column, a: int, b: int) -> Column:
-    """h(x) = (a * pmod(x, P) + b) mod P for a 64-bit member id."""
+    """h(x) = (a * pmod(x, P) + b) mod P for a 64-bit member id column."""
     p = F.lit(MERSENNE_PRIME).cast("long")
     return (F.lit(a).cast("long") * F.pmod(member.cast("long"), p) + F.lit(b).cast("long")) % p

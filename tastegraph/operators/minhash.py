@@ -5,7 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.hashing import hash_coefficients, minhash_value
+from tastegraph.functions.hashing import hash_coefficients, minhash_sql
+
+
+def chunked_min_array(
+    df: DataFrame, key: str, values: list[str], out: str = "signature", chunk: int = 45
+) -> DataFrame:
+    """Per key, the array of ``min(values[k])`` for SQL expressions ``values``, aggregated in chunks.
+
+    Whole-stage code generation stops at about a hundred fields, so one
+    aggregate with 180 minima would run interpreted.  Each chunk of ``chunk``
+    minima is its own generated aggregate (partial, map-side) over the same
+    pruned scan, and the per-key results are joined on the key.  Expressions
+    are passed as SQL text so that building the plan costs one call per
+    chunk rather than one per expression.
+    """
+    parts = []
+    for start in range(0, len(values), chunk):
+        names = [f"_v{start + i}" for i in range(len(values[start : start + chunk]))]
+        projected = df.selectExpr(key, *[f"{v} AS {n}" for v, n in zip(values[start : start + chunk], names)])
+        agg = projected.groupBy(key).agg({n: "min" for n in names})
+        parts.append(agg.selectExpr(key, *[f"`min({n})` AS _m{n[2:]}" for n in names]))
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.join(part, key)
+    return joined.selectExpr(key, "array(" + ", ".join(f"_m{k}" for k in range(len(values))) + f") AS {out}")
 
 
 def minhash_signatures(
@@ -14,6 +38,7 @@ def minhash_signatures(
     seed: int = 1,
     key: str = "product_id",
     member: str = "user_id",
+    chunk: int = 45,
 ) -> DataFrame:
     """Per key, the least h_k over its members for k = 0 .. num_hashes-1.
 
@@ -23,10 +48,8 @@ def minhash_signatures(
     key and map task crosses the shuffle, however hot the key.
     """
     coeffs = hash_coefficients(num_hashes, seed)
-    mins = [F.min(minhash_value(F.col(member), a, b)).alias(f"h{k}") for k, (a, b) in enumerate(coeffs)]
-    return memberships.groupBy(key).agg(*mins).select(
-        key, F.array(*[F.col(f"h{k}") for k in range(num_hashes)]).alias("signature")
-    )
+    hashes = [minhash_sql(member, a, b) for a, b in coeffs]
+    return chunked_min_array(memberships.select(key, member), key, hashes, "signature", chunk)
 
 
 def merge_signatures(left: DataFrame, right: DataFrame, key: str = "product_id") -> DataFrame:

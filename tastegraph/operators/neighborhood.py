@@ -45,41 +45,62 @@ def with_deviations(train: DataFrame) -> DataFrame:
     )
 
 
-def pair_co_raters(train: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each (product_id, neighbor_id) pair, the users who rated both.
-
-    Returns product_id, neighbor_id, user_id, x (rating of product_id),
-    y (rating of neighbor_id) and dev (x minus that user's mean over their
-    other products).  Each pair is expanded through the product with fewer
-    raters and probed against the other, so a pair involving the hot
-    product costs only its partner's audience.
-    """
-    rated = with_deviations(train)
-    raters = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+def _co_raters_by_smaller_side(rated: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Co-raters of each pair among ``rated``, expanding the product with fewer raters there."""
+    raters = rated.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     sized = (
         pairs.select("product_id", "neighbor_id")
         .join(raters.withColumnRenamed("n", "n_p"), "product_id")
         .join(raters.select(F.col("product_id").alias("neighbor_id"), F.col("n").alias("n_q")), "neighbor_id")
     )
+    p_side = rated.select("product_id", "user_id", F.col("rating").alias("x"), "dev")
+    q_side = rated.select(F.col("product_id").alias("neighbor_id"), "user_id", F.col("rating").alias("y"))
     via_p = (
         sized.filter(F.col("n_p") <= F.col("n_q"))
         .select("product_id", "neighbor_id")
-        .join(rated.select("product_id", "user_id", F.col("rating").alias("x"), "dev"), "product_id")
-        .join(
-            train.select(F.col("product_id").alias("neighbor_id"), "user_id", F.col("rating").alias("y")),
-            ["neighbor_id", "user_id"],
-        )
+        .join(p_side, "product_id")
+        .join(q_side, ["neighbor_id", "user_id"])
     )
     via_q = (
         sized.filter(F.col("n_p") > F.col("n_q"))
         .select("product_id", "neighbor_id")
-        .join(train.select(F.col("product_id").alias("neighbor_id"), "user_id", F.col("rating").alias("y")), "neighbor_id")
-        .join(rated.select("product_id", "user_id", F.col("rating").alias("x"), "dev"), ["product_id", "user_id"])
+        .join(q_side, "neighbor_id")
+        .join(p_side, ["product_id", "user_id"])
     )
     cols = ["product_id", "neighbor_id", "user_id", "x", "y", "dev"]
     return via_p.select(*cols).unionByName(via_q.select(*cols))
 
 
+def pair_co_raters(train: DataFrame, pairs: DataFrame, heavy_degree: int = 100) -> DataFrame:
+    """For each (product_id, neighbor_id) pair, the users who rated both.
+
+    Returns product_id, neighbor_id, user_id, x (rating of product_id),
+    y (rating of neighbor_id) and dev (x minus that user's mean over their
+    other products).
+
+    Users are split by their number of ratings.  A light user (at most
+    ``heavy_degree`` ratings) contributes the pairs of their own ratings, a
+    self-join costing at most heavy_degree rows per rating, kept only for
+    needed pairs.  Ratings of heavy users are matched per needed pair by
+    expanding whichever product has fewer heavy raters, so a user who rated
+    a large share of the catalogue never produces all pairs of it.
+    """
+    rated = with_deviations(train)
+    degree = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    rated = rated.join(degree, "user_id")
+    light = rated.filter(F.col("deg") <= heavy_degree)
+    heavy = rated.filter(F.col("deg") > heavy_degree)
+    left = light.select("user_id", "product_id", F.col("rating").alias("x"), "dev")
+    right = light.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"))
+    from_light = (
+        left.join(right, "user_id")
+        .filter(F.col("product_id") != F.col("neighbor_id"))
+        .join(pairs.select("product_id", "neighbor_id"), ["product_id", "neighbor_id"], "left_semi")
+    )
+    cols = ["product_id", "neighbor_id", "user_id", "x", "y", "dev"]
+    return from_light.select(*cols).unionByName(_co_raters_by_smaller_side(heavy, pairs).select(*cols))
+
+
 def pearson_weights(rows: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:
     """Pearson weight per group of paired observations, with n_common.
 
@@ -153,19 +174,32 @@ class NeighbourhoodInputs:
     def user_neighbour_terms(self, rho: float | None = None) -> DataFrame:
         """Per request: n_neighbors, den = sum |w| and dev = sum w * (r(v,p) - loo mean of v).
 
-        With ``rho`` the weights are case-amplified first.
+        The request-neighbour rows of one (u, p, v) are exactly the products u
+        and v share, each once, so grouping by (u, p, v) yields the pair's
+        Pearson sums and v's deviation on p in a single fixed-width, partially
+        aggregated pass; a second aggregation sums the weighted deviations
+        per request.  With ``rho`` the weights are case-amplified first.
         """
         rows = self._request_neighbours()
-        per_neighbour = rows.groupBy("user_id", "product_id", "neighbor_id").agg(F.max("dev").alias("dev"))
-        weights = self.user_weights().select("user_id", "neighbor_id", "weight")
-        w = F.col("weight") if rho is None else amplify(F.col("weight"), rho)
+        X, Y = F.col("x"), F.col("y")
+        per_neighbour = rows.groupBy("user_id", "product_id", "neighbor_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(X).alias("sx"),
+            F.sum(Y).alias("sy"),
+            F.sum(X * Y).alias("sxy"),
+            F.sum(X * X).alias("sxx"),
+            F.sum(Y * Y).alias("syy"),
+            F.max("dev").alias("dev"),
+        )
+        weight = pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxy"), F.col("sxx"), F.col("syy"))
+        w = weight if rho is None else amplify(weight, rho)
         return (
-            per_neighbour.join(weights, ["user_id", "neighbor_id"])
+            per_neighbour.select("user_id", "product_id", w.alias("w"), "dev")
             .groupBy("user_id", "product_id")
             .agg(
                 F.count(F.lit(1)).alias("n_neighbors"),
-                F.sum(F.abs(w)).alias("den"),
-                F.sum(w * F.col("dev")).alias("dev"),
+                F.sum(F.abs("w")).alias("den"),
+                F.sum(F.col("w") * F.col("dev")).alias("dev"),
             )
         )
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.operators.minhash import minhash_signatures
+from tastegraph.operators.minhash import chunked_min_array, minhash_signatures
 from tastegraph.session import run_dir
 from tastegraph.streaming.common import read_batches, run_to_end, table_source
 
@@ -27,11 +27,8 @@ def current_signatures(spark: SparkSession, table_dir: str, num_hashes: int = NU
     of their audiences, so late rows and repeats can only lower a value to
     its true minimum.
     """
-    batches = read_batches(spark, table_dir)
-    mins = [F.min(F.col("signature")[k]).alias(f"h{k}") for k in range(num_hashes)]
-    return batches.groupBy("product_id").agg(*mins).select(
-        "product_id", F.array(*[F.col(f"h{k}") for k in range(num_hashes)]).alias("signature")
-    )
+    batches = read_batches(spark, table_dir).select("product_id", "signature")
+    return chunked_min_array(batches, "product_id", [f"signature[{k}]" for k in range(num_hashes)])
 
 
 def compact(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
