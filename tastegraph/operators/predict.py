@@ -89,20 +89,18 @@ def clamp_predictions(predictions: DataFrame, lo: float = 0.0, hi: float = 5.0)
 def rescale_predictions(predictions: DataFrame, lo: float = 0.0, hi: float = 5.0) -> DataFrame:
     """Min-max rescale a batch of predictions onto [lo, hi]; null when the batch range is 0.
 
-    The batch minimum and maximum form a one-row aggregate, joined on a
-    constant key with a broadcast hint: its size is one row whatever the
-    batch size.  Returns user_id, product_id, raw, prediction.
+    The batch minimum and maximum are one distributed aggregate whose two
+    numbers are fetched and used as literals, so the rescale itself is a
+    plain projection.  Returns user_id, product_id, raw, prediction.
     """
-    bounds = predictions.agg(F.min("prediction").alias("p_lo"), F.max("prediction").alias("p_hi")).withColumn(
-        "_k", F.lit(1)
-    )
-    span = F.col("p_hi") - F.col("p_lo")
-    scaled = F.when(span > 0, F.lit(lo) + F.lit(hi - lo) * (F.col("prediction") - F.col("p_lo")) / span)
-    return (
-        predictions.withColumn("_k", F.lit(1))
-        .join(F.broadcast(bounds), "_k")
-        .select(*KEY, F.col("prediction").alias("raw"), scaled.alias("prediction"))
-    )
+    bounds = predictions.agg(F.min("prediction").alias("p_lo"), F.max("prediction").alias("p_hi")).collect()[0]
+    p_lo, p_hi = bounds["p_lo"], bounds["p_hi"]
+    raw = F.col("prediction")
+    if p_lo is None or p_hi is None or not p_hi > p_lo:
+        scaled = F.lit(None).cast("double")
+    else:
+        scaled = F.lit(lo) + F.lit(hi - lo) * (raw - F.lit(p_lo)) / F.lit(p_hi - p_lo)
+    return predictions.select(*KEY, raw.alias("raw"), scaled.alias("prediction"))
 
 
 __all__ = [
