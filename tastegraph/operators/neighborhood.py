@@ -37,11 +37,16 @@ def needed_product_pairs(expansions: DataFrame) -> DataFrame:
 
 
 def with_deviations(train: DataFrame) -> DataFrame:
-    """Training rows with dev = rating minus the user's mean over their other products."""
+    """Training rows with deg (the user's rating count) and dev = rating minus
+    the user's mean over their other products (null for a single rating)."""
     sums = user_sums(train)
     loo = F.try_divide(F.col("rating_sum") - F.col("rating"), (F.col("n_ratings") - 1).cast("double"))
     return train.join(sums, "user_id").select(
-        "user_id", "product_id", "rating", (F.col("rating") - F.when(F.col("n_ratings") > 1, loo)).alias("dev")
+        "user_id",
+        "product_id",
+        "rating",
+        F.col("n_ratings").alias("deg"),
+        (F.col("rating") - F.when(F.col("n_ratings") > 1, loo)).alias("dev"),
     )
 
 
@@ -86,8 +91,6 @@ def pair_co_raters(train: DataFrame, pairs: DataFrame, heavy_degree: int = 100)
     a large share of the catalogue never produces all pairs of it.
     """
     rated = with_deviations(train)
-    degree = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    rated = rated.join(degree, "user_id")
     light = rated.filter(F.col("deg") <= heavy_degree)
     heavy = rated.filter(F.col("deg") > heavy_degree)
     left = light.select("user_id", "product_id", F.col("rating").alias("x"), "dev")

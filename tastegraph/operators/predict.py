@@ -9,7 +9,6 @@ from tastegraph.functions.ratings import clamp
 from tastegraph.functions.stats import popularity_factor
 from tastegraph.operators.neighborhood import NeighbourhoodInputs, gated_product_weights, top_product_weights
 from tastegraph.operators.profiles import product_means, product_popularity, user_means
-from tastegraph.operators.split import warm_requests
 
 KEY = ["user_id", "product_id"]
 
@@ -24,15 +23,15 @@ def user_based_predictions(
     drops the factor and ``rho`` case-amplifies the weights.  Returns
     user_id, product_id, prediction, n_neighbors, weighted.
     """
-    warm = warm_requests(nb.requests, nb.train)
+    # Inner joins with per-user and per-product statistics keep exactly the
+    # warm requests, so no separate membership test is needed.
     means = user_means(nb.train).select("user_id", F.col("mean_rating").alias("user_mean"))
+    pop = product_popularity(nb.train, population or 1.0).select("product_id", "factor")
     terms = nb.user_neighbour_terms(rho)
-    base = warm.join(means, "user_id").join(terms, KEY, "left")
+    base = nb.requests.join(means, "user_id").join(pop, "product_id").join(terms, KEY, "left")
     weighted = F.coalesce(F.col("den"), F.lit(0.0)) > 0
     blended = F.col("user_mean") + F.col("dev") / F.col("den")
     if population is not None:
-        pop = product_popularity(nb.train, population).select("product_id", "factor")
-        base = base.join(pop, "product_id")
         blended = blended * F.col("factor")
     return base.select(
         *KEY,
@@ -50,16 +49,17 @@ def item_based_predictions(nb: NeighbourhoodInputs, neighbours: DataFrame, n: in
     mean is used when no such weight is non-zero.  Returns user_id,
     product_id, prediction, weighted.
     """
-    warm = warm_requests(nb.requests, nb.train)
     gated = gated_product_weights(nb.expansions, nb.product_weights(), neighbours)
     top = top_product_weights(gated, n)
     terms = top.groupBy(*KEY).agg(
         F.sum(F.col("weight") * F.col("rating")).alias("num"), F.sum(F.abs("weight")).alias("den")
     )
     means = product_means(nb.train).select("product_id", F.col("mean_rating").alias("product_mean"))
+    users = user_means(nb.train).select("user_id")
     weighted = F.coalesce(F.col("den"), F.lit(0.0)) > 0
     return (
-        warm.join(means, "product_id")
+        nb.requests.join(users, "user_id")
+        .join(means, "product_id")
         .join(terms, KEY, "left")
         .select(
             *KEY,
