@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import cleaning, minhash, profiles, similarity, split
 from tastegraph.operators.neighborhood import NeighbourhoodInputs
+from tastegraph.session import materialize
 from tastegraph.sources import tables
 
 # Banding used to find similar products (36 bands) and item-based neighbours (35 bands), 5 rows each.
@@ -28,9 +29,13 @@ class RatingData:
     reused.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stage_train: bool = False):
+        """``stage_train`` writes the training set once as a parquet table in the
+        shared folder; jobs that read it in many branches then scan that table
+        instead of re-deriving it from the events each time."""
         self.spark = spark
         self.data_dir = data_dir
+        self.stage_train = stage_train
 
     @cached_property
     def events(self) -> DataFrame:
@@ -56,7 +61,8 @@ class RatingData:
     @cached_property
     def train(self) -> DataFrame:
         """Current ratings minus hold-out keys."""
-        return split.training_ratings(self.current, self.holdout)
+        train = split.training_ratings(self.current, self.holdout)
+        return materialize(train, self.spark, "train") if self.stage_train else train
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -13,33 +13,33 @@ POPULATION = 3374.0
 
 def co_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared products, with both ratings, of every user pair a user-based request needs."""
-    return RatingData(spark, data_dir).neighbourhood.co_rated_products()
+    return RatingData(spark, data_dir, stage_train=True).neighbourhood.co_rated_products()
 
 
 def co_rating_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common raters, with both ratings, of every product pair an item-based request needs."""
-    return RatingData(spark, data_dir).neighbourhood.co_rating_users()
+    return RatingData(spark, data_dir, stage_train=True).neighbourhood.co_rating_users()
 
 
 def user_pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson weight of each needed user pair over their shared training products."""
-    return RatingData(spark, data_dir).neighbourhood.user_weights()
+    return RatingData(spark, data_dir, stage_train=True).neighbourhood.user_weights()
 
 
 def product_pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson weight of each needed product pair over their common training raters."""
-    return RatingData(spark, data_dir).neighbourhood.product_weights()
+    return RatingData(spark, data_dir, stage_train=True).neighbourhood.product_weights()
 
 
 def amplified_user_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """User Pearson weights with case amplification (rho = 1.5)."""
-    w = RatingData(spark, data_dir).neighbourhood.user_weights()
+    w = RatingData(spark, data_dir, stage_train=True).neighbourhood.user_weights()
     return neighborhood.amplified_weights(w, CASE_AMPLIFICATION)
 
 
 def gated_product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warm request, each other rated product's weight, zeroed outside the ten-neighbour gate."""
-    d = RatingData(spark, data_dir)
+    d = RatingData(spark, data_dir, stage_train=True)
     nb = d.neighbourhood
     # An expansion exists only for a user with training ratings, and a product
     # weight only for a product with training raters, so every row is warm.
@@ -61,44 +61,44 @@ def item_based_raw(data: RatingData, source: str = "all") -> DataFrame:
 
 def user_based_raw_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclamped user-based predictions with n_neighbors and whether weights were used."""
-    return user_based_raw(RatingData(spark, data_dir))
+    return user_based_raw(RatingData(spark, data_dir, stage_train=True))
 
 
 def user_based_no_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclamped user-based predictions without the inverse-popularity factor."""
-    return user_based_raw(RatingData(spark, data_dir), population=None).select("user_id", "product_id", "prediction")
+    return user_based_raw(RatingData(spark, data_dir, stage_train=True), population=None).select("user_id", "product_id", "prediction")
 
 
 def user_based_amplified_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclamped user-based predictions with case-amplified weights."""
-    raw = user_based_raw(RatingData(spark, data_dir), rho=CASE_AMPLIFICATION)
+    raw = user_based_raw(RatingData(spark, data_dir, stage_train=True), rho=CASE_AMPLIFICATION)
     return raw.select("user_id", "product_id", "prediction")
 
 
 def item_based_raw_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclamped item-based predictions with whether the product-mean fallback was used."""
-    return item_based_raw(RatingData(spark, data_dir))
+    return item_based_raw(RatingData(spark, data_dir, stage_train=True))
 
 
 def item_based_train_neighbors_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamped item-based predictions whose neighbour gate is built from training ratings only."""
-    return predict.clamp_predictions(item_based_raw(RatingData(spark, data_dir), source="train"))
+    return predict.clamp_predictions(item_based_raw(RatingData(spark, data_dir, stage_train=True), source="train"))
 
 
 def rescaled_item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw item-based predictions min-max rescaled onto [0, 5] over the batch."""
-    return predict.rescale_predictions(item_based_raw(RatingData(spark, data_dir)))
+    return predict.rescale_predictions(item_based_raw(RatingData(spark, data_dir, stage_train=True)))
 
 
 def product_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request predicted by its product's mean training rating."""
-    d = RatingData(spark, data_dir)
+    d = RatingData(spark, data_dir, stage_train=True)
     return predict.product_mean_baseline(d.requests, d.train)
 
 
 def user_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request predicted by its user's mean training rating."""
-    d = RatingData(spark, data_dir)
+    d = RatingData(spark, data_dir, stage_train=True)
     return predict.user_mean_baseline(d.requests, d.train)
 
 # Jobs of this module, by name.
