@@ -8,12 +8,14 @@ from tastegraph.sources.tables import (
     read_video_ratings,
 )
 from tastegraph.sources.sinks import write_sorted_csv
+from tastegraph.sources.text_files import read_text_lines
 
 __all__ = [
     "read_curated_pairs",
     "read_holdout",
     "read_rating_lines",
     "read_table",
+    "read_text_lines",
     "read_video_ratings",
     "write_sorted_csv",
 ]
