@@ -58,6 +58,17 @@ def pair_overlap(pairs: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
+def filter_similar(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Edges whose Jaccard reaches the threshold, boundary included.
+
+    With n_common and n_union present and a threshold of 1/2 the test is the
+    exact integer comparison 2 * n_common >= n_union.
+    """
+    if threshold == 0.5 and {"n_common", "n_union"} <= set(edges.columns):
+        return edges.filter(F.col("n_common") * 2 >= F.col("n_union"))
+    return edges.filter(F.col("jaccard") >= threshold)
+
+
 def _size_class(n) -> F.Column:
     """floor(log2(n)) computed exactly from the binary representation."""
     return (F.length(F.bin(n)) - 1).cast("int")
