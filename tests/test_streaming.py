@@ -87,3 +87,20 @@ def test_signature_stream_equals_batch(spark, chunked_source):
         spark, source, os.path.join(base, "table"), os.path.join(base, "ckpt"), max_files_per_trigger=3
     )
     assert rows(final) == rows(minhash_signatures(events))
+
+
+def test_compaction_keeps_the_current_table(spark, chunked_source):
+    folder, events = chunked_source
+    base = tempfile.mkdtemp(prefix="compact-")
+    table = os.path.join(base, "table")
+    source = staged(folder, range(1, 7))
+    current = upsert_stream.run_rating_upsert(spark, source, table, os.path.join(base, "ckpt"), max_files_per_trigger=2)
+    compacted = os.path.join(base, "compacted")
+    upsert_stream.compact(spark, table, compacted)
+    assert rows(upsert_stream.current_ratings(spark, compacted)) == rows(current)
+    counts_table = os.path.join(base, "counts")
+    rater_counts_stream.run_rater_counts(spark, source, counts_table, os.path.join(base, "ckpt2"), max_files_per_trigger=3)
+    rater_counts_stream.compact(spark, counts_table, os.path.join(base, "counts_compacted"))
+    assert rows(rater_counts_stream.product_rater_counts(spark, os.path.join(base, "counts_compacted"))) == rows(
+        rater_counts_stream.product_rater_counts(spark, counts_table)
+    )
