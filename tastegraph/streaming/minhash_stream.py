@@ -43,7 +43,7 @@ def run_signature_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the events under ``source`` and return the current signatures."""
-    run_to_end(spark, source, table_dir, checkpoint_dir, batch_signatures, max_files_per_trigger, None)
+    run_to_end(spark, source, table_dir, checkpoint_dir, batch_signatures, max_files_per_trigger, None, reuse_input=True)
     return current_signatures(spark, table_dir)
 
 
