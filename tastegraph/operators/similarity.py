@@ -82,22 +82,10 @@ def _class_spread(num: int, den: int) -> int:
     return d
 
 
-def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> DataFrame:
-    """Every product pair with Jaccard >= num/den, compared exactly in integers.
-
-    Jaccard >= t forces the larger audience to be at most 1/t times the
-    smaller one, so products are put in power-of-two size classes and a
-    user's products are only paired across classes at most ``d`` apart.  The
-    hot product sits in a class of its own and pairs with almost nothing,
-    instead of with every product its users rated.  Common users are counted
-    with map-side partial aggregation, then the exact ratio test is applied.
-    """
-    d = _class_spread(num, den)
-    sizes = audience_sizes(audience)
-    sized = audience.join(sizes, "product_id").withColumn("cls", _size_class(F.col("n_users")))
-    left = sized.select(
-        F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"), F.col("cls").alias("ca"), "cls"
-    )
+def _size_class_candidates(sized: DataFrame, d: int, num: int, den: int) -> DataFrame:
+    """Pairs sharing a user whose power-of-two size classes are at most d apart (and sizes compatible)."""
+    sized = sized.withColumn("cls", _size_class(F.col("n_users")))
+    left = sized.select(F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"), F.col("cls").alias("ca"), "cls")
     right = sized.select(
         F.col("product_id").alias("pb"),
         "user_id",
@@ -106,25 +94,65 @@ def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> Data
         F.explode(F.sequence(F.col("cls") - d, F.col("cls"))).alias("cls"),
     )
     keep = ((F.col("cb") == F.col("ca")) & (F.col("pa") < F.col("pb"))) | (F.col("cb") > F.col("ca"))
-    small = F.least("na", "nb")
-    large = F.greatest("na", "nb")
-    joined = (
+    return (
         left.join(right, ["user_id", "cls"])
-        .filter(keep & (large * num <= small * den))
-        .select(
-            F.least("pa", "pb").alias("product_a"),
-            F.greatest("pa", "pb").alias("product_b"),
-            F.when(F.col("pa") < F.col("pb"), F.col("na")).otherwise(F.col("nb")).alias("n_a"),
-            F.when(F.col("pa") < F.col("pb"), F.col("nb")).otherwise(F.col("na")).alias("n_b"),
-        )
-    )
-    counted = joined.groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_common"))
-    n_union = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    return counted.filter(F.col("n_common") * den >= n_union * num).select(
-        "product_a", "product_b", "n_common", n_union.alias("n_union"), (F.col("n_common") / n_union).alias("jaccard")
+        .filter(keep & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
+        .select(F.least("pa", "pb").alias("product_a"), F.greatest("pa", "pb").alias("product_b"))
     )
 
 
+def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2, big: int = 1000) -> DataFrame:
+    """Every product pair with Jaccard >= num/den, compared exactly in integers.
+
+    Candidates come from two filters that never miss a qualifying pair:
+
+    * Prefix filter, for products with at most ``big`` users.  Users are put
+      in one global order, rarest first; a product keeps only the first
+      n - ceil(n * num / den) + 1 users of its audience in that order, and
+      two products qualify only if these prefixes share a user.  A user who
+      rated a large part of the catalogue comes last in every order, so it
+      sits in almost no prefix and creates almost no pairs.  The per-product
+      ranking window holds at most ``big`` rows.
+    * Size classes, for pairs with a product above ``big`` users.  Jaccard >=
+      num/den bounds the size ratio, so only products above big * num / den
+      users take part, paired through shared users across power-of-two size
+      classes at most d apart; the hot product sits in a class of its own.
+
+    Candidates are verified by exact overlap (expanding the smaller
+    audience) and kept when den * n_common >= num * n_union.
+    """
+    d = _class_spread(num, den)
+    sizes = audience_sizes(audience)
+    freq = audience.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
+    sized = audience.join(sizes, "product_id")
+
+    small = sized.filter(F.col("n_users") <= big).join(freq, "user_id")
+    n = F.col("n_users")
+    prefix_len = n - F.expr(f"(n_users * {num} + {den} - 1) div {den}") + 1
+    order = Window.partitionBy("product_id").orderBy("f", "user_id")
+    prefix = small.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= prefix_len)
+    pa = prefix.select(F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"))
+    pb = prefix.select(F.col("product_id").alias("pb"), "user_id", F.col("n_users").alias("nb"))
+    from_prefix = (
+        pa.join(pb, "user_id")
+        .filter((F.col("pa") < F.col("pb")) & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
+        .select(F.col("pa").alias("product_a"), F.col("pb").alias("product_b"))
+    )
+
+    floor_size = (big * num) // den
+    large = sized.filter(F.col("n_users") > floor_size)
+    from_classes = _size_class_candidates(large, d, num, den)
+    big_ids = sizes.filter(F.col("n_users") > big).select("product_id")
+    from_classes = from_classes.join(
+        big_ids.withColumnRenamed("product_id", "product_a").withColumn("a_big", F.lit(True)), "product_a", "left"
+    ).join(big_ids.withColumnRenamed("product_id", "product_b").withColumn("b_big", F.lit(True)), "product_b", "left")
+    from_classes = from_classes.filter(F.col("a_big") | F.col("b_big")).select("product_a", "product_b")
+
+    candidates = from_prefix.unionByName(from_classes).distinct()
+    verified = pair_overlap(candidates, audience)
+    return verified.filter(F.col("n_common") * den >= F.col("n_union") * num)
+
+
 def co_occurring_pairs(audience: DataFrame) -> DataFrame:
     """Every unordered product pair sharing at least one user, with exact Jaccard.
 

@@ -123,6 +123,32 @@ def test_lsh_pairs_are_a_subset_of_exact_pairs_and_symmetric(spark, seed):
     assert all((b, a) in directed for a, b in directed)
 
 
+@pytest.mark.parametrize("big", [1, 4, 10**9])
+def test_exact_pairs_match_brute_force_on_both_candidate_paths(spark, big):
+    rng = random.Random(big)
+    rows = set()
+    for p in range(25):
+        size = rng.choice([1, 2, 3, 5, 8, 13])
+        base = rng.randrange(0, 30)
+        for k in range(size):
+            rows.add(((base + k * rng.choice([1, 1, 2])) % 40, p))
+    rows.update((999, p) for p in range(0, 25, 2))  # one user who rated half of the products
+    rows = sorted(rows)
+    df = spark.createDataFrame(rows, "user_id long, product_id long")
+    got = {(r.product_a, r.product_b): (r.n_common, r.n_union) for r in similarity.exact_similar_pairs(audiences(df), 1, 2, big).collect()}
+    sets = {}
+    for u, p in rows:
+        sets.setdefault(p, set()).add(u)
+    want = {}
+    for a in sets:
+        for b in sets:
+            if a < b and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b]):
+                want[(a, b)] = (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+    assert got == want
+    third = {(r.product_a, r.product_b) for r in similarity.exact_similar_pairs(audiences(df), 1, 3, big).collect()}
+    assert third == {(a, b) for a in sets for b in sets if a < b and 3 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+
+
 def test_identical_audiences_have_identical_signatures(spark):
     rows = [(u, 1) for u in (5, 9, 2**40)] + [(u, 2) for u in (2**40, 9, 5, 5)] + [(7, 3)]
     sigs = {r.product_id: r.signature for r in minhash.minhash_signatures(spark.createDataFrame(rows, "user_id long, product_id long")).collect()}
