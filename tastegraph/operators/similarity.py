@@ -101,7 +101,7 @@ def _size_class_candidates(sized: DataFrame, d: int, num: int, den: int) -> Data
     )
 
 
-def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2, big: int = 1000) -> DataFrame:
+def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2, big: int = 10000) -> DataFrame:
     """Every product pair with Jaccard >= num/den, compared exactly in integers.
 
     Candidates come from two filters that never miss a qualifying pair:
