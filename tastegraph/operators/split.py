@@ -28,6 +28,25 @@ def holdout_orphans(events: DataFrame, holdout: DataFrame) -> DataFrame:
     return holdout.select(*KEY, "rating").distinct().join(events.select(*KEY), KEY, "left_anti")
 
 
+def holdout_conflicting_truths(holdout: DataFrame) -> DataFrame:
+    """Hold-out keys listed with two or more different true ratings.
+
+    Each distinct (key, rating) row is scored separately, so such a key
+    counts once per value in error reports.
+    """
+    return (
+        holdout.select(*KEY, "rating")
+        .distinct()
+        .groupBy(*KEY)
+        .agg(
+            F.count(F.lit(1)).alias("n_values"),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+        )
+        .filter(F.col("n_values") >= 2)
+    )
+
+
 def cold_start_requests(requests: DataFrame, train: DataFrame) -> DataFrame:
     """Requests whose user or product (or both) has no training rating."""
     users = train.select("user_id").distinct().withColumn("known_user", F.lit(True))

@@ -55,6 +55,11 @@ def training_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(os.path.join(path, "training_ratings"))
 
 
+def holdout_conflicting_truths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out keys carrying two or more different true ratings."""
+    return split.holdout_conflicting_truths(RatingData(spark, data_dir).holdout)
+
+
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose user, product or both have no training rating."""
     return RatingData(spark, data_dir).cold
@@ -131,6 +136,7 @@ JOB_NAMES = [
     "holdout_overlap_keys",
     "training_ratings",
     "cold_start_requests",
+    "holdout_conflicting_truths",
     "training_split_counts",
     "one_rating_per_user",
     "rating_matrix_shape",

@@ -66,6 +66,11 @@ SELECT DISTINCT h.user_id, h.product_id, h.rating FROM holdout_ratings h
 WHERE NOT EXISTS (SELECT 1 FROM video_ratings v WHERE v.user_id = h.user_id AND v.product_id = h.product_id)
 """
 
+HOLDOUT_CONFLICTING_TRUTHS = """
+SELECT user_id, product_id, count(DISTINCT rating) AS n_values, min(rating) AS min_rating, max(rating) AS max_rating
+FROM holdout_ratings GROUP BY 1, 2 HAVING count(DISTINCT rating) >= 2
+"""
+
 COLD_START_REQUESTS = with_ctes(
     SPLIT_CTE,
     select="""
@@ -166,6 +171,15 @@ SIMILAR_PRODUCTS = with_ctes(
     select="SELECT product_a, product_b, jaccard FROM J36 WHERE 2 * n_common >= n_union",
 )
 
+SIMILAR_PRODUCTS_TRAIN = with_ctes(
+    SPLIT_CTE,
+    "TAUD AS (SELECT DISTINCT product_id, user_id FROM T),\n",
+    minhash_cte("TAUD", "TSIG"),
+    candidates_cte("TSIG", 36, "TC36"),
+    jaccard_cte("TC36", "TAUD", "TJ36"),
+    select="SELECT product_a, product_b, jaccard FROM TJ36 WHERE 2 * n_common >= n_union",
+)
+
 _ALL_PAIRS = """
 SZ AS (SELECT product_id, count(*) AS n FROM AUD GROUP BY 1),
 CO AS (
@@ -433,6 +447,7 @@ REFERENCE_SQL: dict[str, str] = {
     "conflicting_rating_keys": CONFLICTING_RATING_KEYS,
     "holdout_orphans": HOLDOUT_ORPHANS,
     "cold_start_requests": COLD_START_REQUESTS,
+    "holdout_conflicting_truths": HOLDOUT_CONFLICTING_TRUTHS,
     "training_split_counts": TRAINING_SPLIT_COUNTS,
     "one_rating_per_user": ONE_RATING_PER_USER,
     "rating_matrix_shape": RATING_MATRIX_SHAPE,
@@ -447,6 +462,7 @@ REFERENCE_SQL: dict[str, str] = {
     "lsh_candidates": LSH_CANDIDATES,
     "candidate_jaccard": CANDIDATE_JACCARD,
     "similar_products": SIMILAR_PRODUCTS,
+    "similar_products_train": SIMILAR_PRODUCTS_TRAIN,
     "exact_similar_products": EXACT_SIMILAR_PRODUCTS,
     "exact_neighbors_top10": EXACT_NEIGHBORS_TOP10,
     "curated_pair_jaccard": CURATED_PAIR_JACCARD,
