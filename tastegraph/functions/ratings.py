@@ -28,7 +28,9 @@ def error_bucket(abs_error: Column) -> Column:
     """Bucket 0..4 of an absolute error: [0,1), [1,2), [2,3), [3,4), [4, inf).
 
     The error is rounded to 9 places first so that float residue such as
-    0.9999999999 lands in the bucket a person would expect.
+    0.9999999999 lands in the bucket a person would expect.  A NaN error
+    (from a NaN true rating) sorts above every number, as in Spark's
+    ordering, and lands in the last bucket.
     """
     rounded = F.round(abs_error, 9)
-    return F.least(F.floor(rounded), F.lit(4)).cast("int")
+    return F.when(F.isnan(abs_error), F.lit(4)).otherwise(F.least(F.floor(rounded), F.lit(4))).cast("int")

@@ -121,6 +121,15 @@ def test_error_buckets_at_exact_boundaries(spark):
     assert hist == {0: 0, 1: 2, 2: 1, 3: 1, 4: 1}
 
 
+def test_nan_error_lands_in_last_bucket(spark):
+    scored = spark.createDataFrame(
+        [(1, 1, float("nan"), 3.0, float("nan")), (1, 2, 4.0, 3.5, 0.5)],
+        "user_id long, product_id long, rating double, prediction double, abs_error double",
+    )
+    hist = {r.bucket: r.n for r in evaluation.error_histogram(spark, {"m": scored}).collect()}
+    assert hist == {0: 1, 1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def test_empty_batch_rescale_and_zero_range(spark):
     empty = spark.createDataFrame([], "user_id long, product_id long, prediction double")
     assert predict.rescale_predictions(empty).count() == 0
