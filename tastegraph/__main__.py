@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tastegraph.plans.catalog import JOBS
@@ -37,7 +38,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output_dir are required")
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; use --list")
-    spark = SparkSession.builder.appName(f"tastegraph-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tastegraph-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch run needs no web UI unless the launcher asks for one.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.csv:
         keys = [c for c in _SORT_KEYS if c in result.columns] or result.columns[:1]
