@@ -1,7 +1,7 @@
 """Command line: run one job over a data folder and write its result.
 
-    spark-submit -m tastegraph JOB DATA_DIR OUTPUT_DIR [--csv]
     python -m tastegraph JOB DATA_DIR OUTPUT_DIR [--csv]
+    spark-submit --py-files tastegraph.zip tastegraph/__main__.py JOB DATA_DIR OUTPUT_DIR [--csv]
 
 The session comes from the launcher's configuration (``getOrCreate``), so
 master, memory and ``spark.checkpoint.dir`` are set the usual way.  The
