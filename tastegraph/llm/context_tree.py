@@ -1,7 +1,7 @@
 """Code lengths of texts under a context-tree model of a corpus.
 
 Every byte is split into eight yes/no decisions.  For each decision and each
-context of 0 to DEPTH preceding bytes the corpus gives two counts, and the
+context of up to ``depth`` preceding bytes the corpus gives two counts, and the
 Krichevsky-Trofimov estimate turns counts into a probability.  Context-tree
 weighting mixes the estimates of all depths: at each context, one half of the
 prior weight goes to stopping there and one half to looking further back, and
@@ -17,6 +17,7 @@ grows with the corpus has to fit anywhere.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,42 +30,55 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastegraph.llm.batches import utf8
 from tastegraph.session import materialize
 
-DEPTH = 4
-BLOCK_BYTES = 8 << 20
+DEPTH = 5
+BLOCK_BYTES = 32 << 20
+SLICE_BYTES = 2 << 20
 PAD = 0xFF
-END_WORD = -1
-GRAM, WORD = 0, 1
+END_WORD = -1  # words have negative keys, grams others
 LN_HALF = math.log(0.5)
 
 
-def byte_grams(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the DEPTH bytes before it as one integer, the byte lowest, and the document of each.
+def byte_grams(documents: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with its context as one integer, the byte lowest, and the document of each.
 
-    Documents start after DEPTH bytes that no UTF-8 text has, and end with one,
-    which is an event like any other byte.
+    A context is the ``depth`` bytes before.  Documents start after bytes that
+    no UTF-8 text has, and end with one, which is an event like any other byte.
     """
-    gap = bytes([PAD]) * DEPTH
+    gap = bytes([PAD]) * depth
     letters = np.frombuffer(gap + gap.join([*documents, b""]), np.uint8)
-    grams = np.zeros(len(letters) - DEPTH, np.int64)
-    for i in range(DEPTH + 1):
-        grams = grams << 8 | letters[i : i + len(grams)]
+    count = len(letters) - depth
+    grams = np.zeros(count, np.int64)
+    for i in range(depth + 1):
+        grams = grams << 8 | letters[i : i + count]
     sizes = np.array([len(d) + 1 for d in documents])
     owner = np.repeat(np.arange(len(documents)), sizes)
-    first = np.cumsum(sizes + DEPTH - 1) - (sizes + DEPTH - 1)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return grams[first[owner] + inside], owner
+    skipped = (depth - 1) * owner
+    return grams[np.arange(len(owner)) + skipped], owner
 
 
 def word_keys(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the document of each; the end of a document counts as a word."""
     words = [document.split() for document in documents]
     places, distinct = pd.factorize(np.array([word for found in words for word in found], object))
-    hashes = np.array([xxhash.xxh64_intdigest(word) >> 1 for word in distinct], np.int64)
+    hashes = np.array([~(xxhash.xxh64_intdigest(word) >> 1) for word in distinct], np.int64)
     owner = np.repeat(np.arange(len(documents)), [len(found) for found in words])
     ends = np.arange(len(documents))
     return np.concatenate([hashes[places], np.full(len(ends), END_WORD)]), np.concatenate([owner, ends])
 
 
+def slices(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[bytes]]]:
+    """Lower-cased texts in runs of about SLICE_BYTES, each with the row it starts at."""
+    start, size, found = 0, 0, []
+    for row, text in enumerate(utf8(texts)):
+        found.append(text.lower())
+        size += len(text)
+        if size >= SLICE_BYTES:
+            yield start, found
+            start, size, found = row + 1, 0, []
+    if found:
+        yield start, found
+
+
 def log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for x > 0, by Stirling's series from x + 8 on."""
     y = x + 8
@@ -93,7 +107,7 @@ def decisions() -> Column:
     return F.explode(F.array(*steps))
 
 
-def gram_probabilities(grams: DataFrame) -> DataFrame:
+def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     """(key, log10p) of the last byte of every gram given the bytes before it.
 
     ``grams`` has key and count, one row per key; grams that only unseen
@@ -105,8 +119,8 @@ def gram_probabilities(grams: DataFrame) -> DataFrame:
     of_bit = [F.sum(F.when(F.col("bit") == b, F.col("count")).otherwise(0)).alias(name) for b, name in enumerate(("zeros", "ones"))]
     leaves = with_estimate(bits.groupBy("context", "node").agg(*of_bit)).withColumn("weighted", F.col("kt")).withColumn("stop", F.lit(1.0))
     levels = [materialize(leaves, spark, "tree-level")]
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context")
+    for length in range(depth - 1, -1, -1):
+        shorter = F.col("context").bitwiseAND((1 << 8 * length) - 1).alias("context")
         sums = [F.sum(name).alias(name) for name in ("zeros", "ones")]
         level = with_estimate(levels[-1].groupBy(shorter, "node").agg(*sums, F.sum("weighted").alias("longer")))
         most = F.greatest("kt", "longer")
@@ -115,16 +129,16 @@ def gram_probabilities(grams: DataFrame) -> DataFrame:
         levels.append(materialize(level.drop("longer"), spark, "tree-level"))
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     mixed = levels.pop().select("context", "node", (F.col("stop") * one).alias("p"), (1 - F.col("stop")).alias("rest"))
-    for depth, level in zip(range(DEPTH), reversed(levels)):
+    for length, level in zip(range(depth), reversed(levels)):
         above = mixed.select(F.col("context").alias("shorter"), "node", F.col("p").alias("p_above"), F.col("rest").alias("rest_above"))
-        longer = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * depth) - 1)).join(above, ["shorter", "node"])
+        longer = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * length) - 1)).join(above, ["shorter", "node"])
         p = F.col("p_above") + F.col("rest_above") * F.col("stop") * one
         mixed = longer.select("context", "node", p.alias("p"), (F.col("rest_above") * (1 - F.col("stop"))).alias("rest"))
     chosen = bits.select("key", "context", "node", "bit").join(mixed, ["context", "node"])
     return chosen.groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log10p"))
 
 
-def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
+def score_texts(docs: DataFrame, learn: str = "learn", depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every text under a model of the texts marked for learning.
 
     ``docs`` has doc_id, text and a boolean column that marks the rows to
@@ -133,7 +147,7 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     n_known (of them seen while learning), train_tokens, base_score (a smoothed
     word-frequency model) and score (the context tree's log10 probability of
     all bytes and the end).  Without rows to learn from, every bit has
-    probability one half.
+    probability one half.  ``depth`` is the longest context in bytes, at most 6.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
@@ -141,47 +155,51 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     blocks = 1 + size // BLOCK_BYTES
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    counted = pa.schema([("block", pa.int64()), ("kind", pa.int8()), ("key", pa.int64()), ("count", pa.int64())])
+    counted = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("count", pa.int64())])
 
     def count(table: pa.Table) -> pa.Table:
-        documents = [text.lower() for text in utf8(table["text"])]
         learned = table["learn"].to_numpy().astype(np.int64)
         parts = []
-        for kind, (keys, owner) in ((GRAM, byte_grams(documents)), (WORD, word_keys(documents))):
-            places, distinct = pd.factorize(keys)
-            counts = np.bincount(places, learned[owner], len(distinct)).astype(np.int64)
-            columns = [np.full(len(distinct), table["block"][0].as_py()), np.full(len(distinct), kind, np.int8), distinct, counts]
+        for events in (lambda documents: byte_grams(documents, depth), word_keys):
+            sums = []
+            for start, documents in slices(table["text"]):
+                keys, owner = events(documents)
+                places, distinct = pd.factorize(keys)
+                sums.append(pd.Series(np.bincount(places, learned[start + owner], len(distinct)), distinct))
+            counts = pd.concat(sums).groupby(level=0, sort=False).sum()
+            columns = [np.full(len(counts), table["block"][0].as_py()), counts.index, counts.astype(np.int64)]
             parts.append(pa.table([pa.array(c) for c in columns], schema=counted))
         return pa.concat_tables(parts)
 
     found = materialize(rows.groupBy("block").applyInArrow(count, from_arrow_schema(counted)), spark, "block-counts")
-    sums = found.groupBy("kind", "key").agg(F.sum("count").alias("count"))
-    words = sums.filter(F.col("kind") == WORD)
+    sums = found.groupBy("key").agg(F.sum("count").alias("count"))
+    words = sums.filter("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     frequency = F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1)))
-    priced = words.select("kind", "key", frequency.alias("log10p"), (F.col("count") > 0).alias("known"))
-    tree = gram_probabilities(materialize(sums.filter(F.col("kind") == GRAM).select("key", "count"), spark, "grams"))
-    priced = priced.unionByName(tree.select(F.lit(GRAM).cast("byte").alias("kind"), "key", "log10p", F.lit(True).alias("known")))
-    prices = found.select("block", "kind", "key").join(priced, ["kind", "key"])
+    priced = words.select("key", frequency.alias("log10p"), (F.col("count") > 0).alias("known"))
+    tree = gram_probabilities(materialize(sums.filter("key >= 0"), spark, "grams"), depth)
+    priced = priced.unionByName(tree.withColumn("known", F.lit(True)))
+    prices = found.select("block", "key").join(priced, "key")
 
     scored = [("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
     scored = pa.schema([*scored, ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def score(texts: pa.Table, prices: pa.Table) -> pa.Table:
-        documents = [text.lower() for text in utf8(texts["text"])]
-        kinds, keys = prices["kind"].to_numpy(), prices["key"].to_numpy()
+        keys = prices["key"].to_numpy()
+        order = np.argsort(keys)
+        keys, known, log10p = keys[order], prices["known"].to_numpy()[order], prices["log10p"].to_numpy()[order]
         sums = []
-        for kind, (asked, owner) in ((WORD, word_keys(documents)), (GRAM, byte_grams(documents))):
-            chosen = np.flatnonzero(kinds == kind)
-            chosen = chosen[np.argsort(keys[chosen])]
+        for _, documents in slices(texts["text"]):
+            n = len(documents)
+            asked, owner = word_keys(documents)
+            found = np.searchsorted(keys, asked)
+            parts = [np.bincount(owner, minlength=n), np.bincount(owner, known[found], n), np.bincount(owner, log10p[found], n)]
+            asked, owner = byte_grams(documents, depth)
             places, distinct = pd.factorize(asked)
-            rows = chosen[np.searchsorted(keys[chosen], distinct)][places]
-            for column in ("known", "log10p"):
-                sums.append(np.bincount(owner, prices[column].to_numpy()[rows], len(documents)))
-            if kind == WORD:
-                n_tokens = np.bincount(owner, minlength=len(documents))
-        known, base, _, tree = sums
-        columns = [texts["doc_id"], texts["learn"], n_tokens, known.astype(np.int64), np.full(len(documents), total), base, tree]
-        return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], schema=scored)
+            found = np.searchsorted(keys, distinct)[places]
+            sums.append([*parts, np.bincount(owner, log10p[found], n)])
+        n_tokens, n_known, base, tree = (np.concatenate(part) for part in zip(*sums))
+        columns = [n_tokens, n_known.astype(np.int64), np.full(len(base), total), base, tree]
+        return pa.table([texts["doc_id"], texts["learn"], *map(pa.array, columns)], schema=scored)
 
     return rows.groupBy("block").cogroup(prices.groupBy("block")).applyInArrow(score, from_arrow_schema(scored))
