@@ -1,6 +1,6 @@
 """Near-duplicate texts by SimHash fingerprints.
 
-A fingerprint is mapped to sixteen bit counts, one per segment of four bits.
+A fingerprint is mapped to 32 bit counts, one per segment of two bits.
 One flipped bit moves one count by one, so the Manhattan distance between two
 count vectors never exceeds the number of differing bits.  A grid join on the
 count vectors therefore keeps every fingerprint that has a partner within the
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import map_slices, utf8
@@ -22,7 +22,7 @@ from tastegraph.operators.components import connected_components
 from tastegraph.session import materialize
 
 SEED = 42
-SEGMENTS = 16
+LOW_BITS = 0x5555555555555555
 CHUNK = 1 << 16
 
 
@@ -43,11 +43,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def segment_counts(fingerprints: np.ndarray) -> np.ndarray:
-    """Bit count plus one of each four-bit segment, in a four-bit field of its own."""
-    x = fingerprints.astype(np.uint64)
-    pairs = (x & np.uint64(0x5555555555555555)) + ((x >> np.uint64(1)) & np.uint64(0x5555555555555555))
-    counts = (pairs & np.uint64(0x3333333333333333)) + ((pairs >> np.uint64(2)) & np.uint64(0x3333333333333333))
-    return (counts + np.uint64(0x1111111111111111)).astype(np.int64)
+    """Bit counts (0 to 2) of all two-bit segments, each in the place of its segment."""
+    low = np.uint64(LOW_BITS)
+    return ((fingerprints & low) + (fingerprints >> np.uint64(1) & low)).view(np.int64)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -64,14 +62,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), make, schema)
 
 
+def flipped(value: str, masks: list[int]) -> Column:
+    """One row for the value of a column and one for it with each mask's bits flipped."""
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in [0, *masks]]
+    return F.explode(F.transform(F.array(*map(F.lit, signed)).cast("array<bigint>"), lambda mask: F.col(value).bitwiseXOR(mask)))
+
+
 def with_close_counts(distinct: DataFrame) -> DataFrame:
     """Fingerprints that share a grid cell with another one.
 
-    Each is entered into its own cell and the 32 cells at Manhattan distance
-    one.  Count vectors at distance two or less have such a cell in common.
+    Each is entered into its own cell and all cells at Manhattan distance one.
+    Count vectors at distance two or less have such a cell in common.  Flipping
+    the low bit or both bits of a count moves it by one; a count of 3 is no cell.
     """
-    steps = [F.lit(0)] + [F.lit(sign << 4 * i) for i in range(SEGMENTS) for sign in (1, -1)]
-    cells = distinct.select("fingerprint", F.explode(F.array(*[F.col("counts") + step.cast("long") for step in steps])).alias("cell"))
+    moves = [step << 2 * i for i in range(32) for step in (1, 3)]
+    cells = distinct.select("fingerprint", flipped("counts", moves).alias("cell"))
+    cells = cells.filter(F.col("cell").bitwiseAND(F.shiftrightunsigned("cell", 1)).bitwiseAND(LOW_BITS) == 0)
     shared = (
         cells.groupBy("cell")
         .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
@@ -89,8 +95,7 @@ def exact_links(candidates: DataFrame) -> DataFrame:
     close, so linking each to the smallest of them loses no connection and
     makes no pairs within a group.
     """
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
-    around = candidates.select("fingerprint", F.explode(F.transform(flips, lambda bit: F.col("fingerprint").bitwiseXOR(bit))).alias("middle"))
+    around = candidates.select("fingerprint", flipped("fingerprint", [1 << i for i in range(64)]).alias("middle"))
     groups = around.groupBy("middle").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).filter("low < high")
     return (
         around.join(groups, "middle")
