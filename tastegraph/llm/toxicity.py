@@ -23,8 +23,9 @@ BUCKETS = 1 << 18
 GRAMS = (3, 4, 5, 6)
 TOXIC_DOCS = 1200
 UNLABELLED_DOCS = 3000
-SAMPLE_BYTES = 20_000
-STEPS, RATE, SHRINK, SCALE = 60, 0.05, 1e-4, 0.3
+SAMPLE_BYTES = 6_000
+LEAST_DOCS, LEAST_DEVIATIONS = 3, 4
+STEPS, RATE, SHRINK = 60, 0.05, 4e-4
 EDGES = b".,;:!?#$%&*|<>\"'()[]{}"
 
 
@@ -51,22 +52,37 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+    """Whether each bucket occurs in clearly more toxic texts than unlabelled ones.
+
+    That takes LEAST_DOCS toxic texts, and a difference of shares of at least
+    LEAST_DEVIATIONS times its standard deviation if both shares were equal.
+    """
+    counts = [np.bincount(np.concatenate(texts), minlength=BUCKETS) for texts in (toxic, unlabelled)]
+    sizes = [len(toxic), len(unlabelled)]
+    pooled = (sum(counts) + 0.5) / (sum(sizes) + 1)
+    deviation = np.sqrt(pooled * (1 - pooled) * sum(1 / size for size in sizes))
+    difference = counts[0] / sizes[0] - counts[1] / sizes[1]
+    return (counts[0] >= LEAST_DOCS) & (difference > LEAST_DEVIATIONS * deviation)
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model that minimise the non-negative risk.
 
     With losses l+ and l- for calling a text toxic or clean, the risk is
     prior * E_toxic[l+] + max(0, E_unlabelled[l-] - prior * E_toxic[l-]).
-    While the second part is below zero, steps raise it again.
+    While the second part is below zero, steps raise it again.  Only buckets
+    that tell toxic texts from others get a weight.
     """
-    texts = [np.append(t, BUCKETS) for t in [*toxic, *unlabelled]]
-    sizes = np.array([len(t) for t in texts])
+    used = telling(toxic, unlabelled)
+    texts = [np.append(text[used[text]], BUCKETS) for text in [*toxic, *unlabelled]]
+    sizes = np.array([len(text) for text in texts])
     buckets, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
     is_toxic = np.arange(len(texts)) < len(toxic)
-    weights = np.zeros(BUCKETS + 1)
-    mean, square = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     share = np.where(is_toxic, -prior / len(toxic), 1 / len(unlabelled))
+    weights, mean, square = np.zeros((3, BUCKETS + 1))
     for step in range(1, STEPS + 1):
-        score = SCALE * np.add.reduceat(weights[buckets], starts)
+        score = np.add.reduceat(weights[buckets], starts)
         toxicity = sigmoid(score)
         clean_risk = share @ np.logaddexp(0, score)
         slope = share * toxicity
@@ -74,7 +90,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
             slope += np.where(is_toxic, prior * (toxicity - 1) / len(toxic), 0)
         else:
             slope = -slope
-        gradient = np.bincount(buckets, np.repeat(SCALE * slope, sizes), BUCKETS + 1) + SHRINK * weights
+        gradient = np.bincount(buckets, np.repeat(slope, sizes), BUCKETS + 1) + SHRINK * weights
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         weights -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
@@ -109,7 +125,7 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float) -> tuple[np.ndarray,
     found = sorted(map(tuple, map_slices(rows.select("kind", "doc_id", "text"), make, schema).collect()))
     kinds = [[np.frombuffer(buckets, "<i4") for kind, _, buckets in found if kind == k] for k in (1, 0)]
     if not all(kinds):
-        return np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)) / SCALE)
+        return np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))
     return fit(*kinds, prior)
 
 
@@ -117,7 +133,7 @@ def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], list[floa
     """A function that gives texts their toxicity between 0 and 1."""
     weights, bias = model
     features = Features()
-    return lambda texts: sigmoid(SCALE * np.array([weights[features(text)].sum() + bias for text in texts])).tolist()
+    return lambda texts: sigmoid(np.array([weights[features(text)].sum() + bias for text in texts])).tolist()
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
