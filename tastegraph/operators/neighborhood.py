@@ -5,8 +5,7 @@ The expensive part of neighbourhood prediction is finding, for each request
 every requester with every rater of p would cost (requests x raters) rows,
 which the hot product makes quadratic.  Instead every request is expanded
 only through the user's own ratings q and the co-raters of the product pair
-(p, q); those co-raters are found by expanding whichever of p and q has the
-smaller audience.  The work is then close to the size of the answer.
+(p, q).  The work is then close to the size of the answer.
 
 Inputs use ``train`` = (user_id, product_id, rating) with unique keys and
 ``requests`` = distinct (user_id, product_id).
@@ -14,7 +13,7 @@ Inputs use ``train`` = (user_id, product_id, rating) with unique keys and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.stats import amplify, pearson_from_sums
@@ -50,58 +49,24 @@ def with_deviations(train: DataFrame) -> DataFrame:
     )
 
 
-def _co_raters_by_smaller_side(rated: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Co-raters of each pair among ``rated``, expanding the product with fewer raters there."""
-    raters = rated.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = (
-        pairs.select("product_id", "neighbor_id")
-        .join(raters.withColumnRenamed("n", "n_p"), "product_id")
-        .join(raters.select(F.col("product_id").alias("neighbor_id"), F.col("n").alias("n_q")), "neighbor_id")
-    )
-    p_side = rated.select("product_id", "user_id", F.col("rating").alias("x"), "dev")
-    q_side = rated.select(F.col("product_id").alias("neighbor_id"), "user_id", F.col("rating").alias("y"))
-    via_p = (
-        sized.filter(F.col("n_p") <= F.col("n_q"))
-        .select("product_id", "neighbor_id")
-        .join(p_side, "product_id")
-        .join(q_side, ["neighbor_id", "user_id"])
-    )
-    via_q = (
-        sized.filter(F.col("n_p") > F.col("n_q"))
-        .select("product_id", "neighbor_id")
-        .join(q_side, "neighbor_id")
-        .join(p_side, ["product_id", "user_id"])
-    )
-    cols = ["product_id", "neighbor_id", "user_id", "x", "y", "dev"]
-    return via_p.select(*cols).unionByName(via_q.select(*cols))
-
-
-def pair_co_raters(train: DataFrame, pairs: DataFrame, heavy_degree: int = 100) -> DataFrame:
+def pair_co_raters(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each (product_id, neighbor_id) pair, the users who rated both.
 
     Returns product_id, neighbor_id, user_id, x (rating of product_id),
     y (rating of neighbor_id) and dev (x minus that user's mean over their
-    other products).
-
-    Users are split by their number of ratings.  A light user (at most
-    ``heavy_degree`` ratings) contributes the pairs of their own ratings, a
-    self-join costing at most heavy_degree rows per rating, kept only for
-    needed pairs.  Ratings of heavy users are matched per needed pair by
-    expanding whichever product has fewer heavy raters, so a user who rated
-    a large share of the catalogue never produces all pairs of it.
+    other products).  Each user's ratings of requested products meet the
+    user's other ratings, and only needed pairs stay.
     """
     rated = with_deviations(train)
-    light = rated.filter(F.col("deg") <= heavy_degree)
-    heavy = rated.filter(F.col("deg") > heavy_degree)
-    left = light.select("user_id", "product_id", F.col("rating").alias("x"), "dev")
-    right = light.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"))
-    from_light = (
+    asked = rated.join(pairs.select("product_id").distinct(), "product_id", "left_semi")
+    left = asked.select("user_id", "product_id", F.col("rating").alias("x"), "dev")
+    right = rated.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"))
+    return (
         left.join(right, "user_id")
         .filter(F.col("product_id") != F.col("neighbor_id"))
         .join(pairs.select("product_id", "neighbor_id"), ["product_id", "neighbor_id"], "left_semi")
+        .select("product_id", "neighbor_id", "user_id", "x", "y", "dev")
     )
-    cols = ["product_id", "neighbor_id", "user_id", "x", "y", "dev"]
-    return from_light.select(*cols).unionByName(_co_raters_by_smaller_side(heavy, pairs).select(*cols))
 
 
 def pearson_weights(rows: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:
@@ -125,6 +90,11 @@ def pearson_weights(rows: DataFrame, keys: list[str], x: str = "x", y: str = "y"
     return sums.select(*keys, "n_common", weight.alias("weight"))
 
 
+def _ordered_sum(value: Column) -> Column:
+    """Sum of doubles that doesn't depend on the order of rows: terms are rounded to 15 decimals and added exactly."""
+    return F.sum(value.cast("decimal(28,15)")).cast("double")
+
+
 class NeighbourhoodInputs:
     """Shared intermediate results of one train / request split.
 
@@ -201,8 +171,8 @@ class NeighbourhoodInputs:
             .groupBy("user_id", "product_id")
             .agg(
                 F.count(F.lit(1)).alias("n_neighbors"),
-                F.sum(F.abs("w")).alias("den"),
-                F.sum(F.col("w") * F.col("dev")).alias("dev"),
+                _ordered_sum(F.abs("w")).alias("den"),
+                _ordered_sum(F.col("w") * F.col("dev")).alias("dev"),
             )
         )
 

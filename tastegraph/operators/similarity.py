@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Hash buckets that part users with equally many ratings.
+PREFIX_BUCKETS = 256
+
 
 def audience_sizes(audience: DataFrame) -> DataFrame:
     """Distinct users per product from a long-form (product_id, user_id) audience."""
@@ -69,86 +72,37 @@ def filter_similar(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
     return edges.filter(F.col("jaccard") >= threshold)
 
 
-def _size_class(n) -> F.Column:
-    """floor(log2(n)) computed exactly from the binary representation."""
-    return (F.length(F.bin(n)) - 1).cast("int")
-
-
-def _class_spread(num: int, den: int) -> int:
-    """Smallest d with num * 2^d >= den: Jaccard >= num/den bounds the size ratio by 2^d."""
-    d = 0
-    while num * (2 ** d) < den:
-        d += 1
-    return d
-
-
-def _size_class_candidates(sized: DataFrame, d: int, num: int, den: int) -> DataFrame:
-    """Pairs sharing a user whose power-of-two size classes are at most d apart (and sizes compatible)."""
-    sized = sized.withColumn("cls", _size_class(F.col("n_users")))
-    left = sized.select(F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"), F.col("cls").alias("ca"), "cls")
-    right = sized.select(
-        F.col("product_id").alias("pb"),
-        "user_id",
-        F.col("n_users").alias("nb"),
-        F.col("cls").alias("cb"),
-        F.explode(F.sequence(F.col("cls") - d, F.col("cls"))).alias("cls"),
-    )
-    keep = ((F.col("cb") == F.col("ca")) & (F.col("pa") < F.col("pb"))) | (F.col("cb") > F.col("ca"))
-    return (
-        left.join(right, ["user_id", "cls"])
-        .filter(keep & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
-        .select(F.least("pa", "pb").alias("product_a"), F.greatest("pa", "pb").alias("product_b"))
-    )
-
-
-def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2, big: int = 10000) -> DataFrame:
+def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> DataFrame:
     """Every product pair with Jaccard >= num/den, compared exactly in integers.
 
-    Candidates come from two filters that never miss a qualifying pair:
+    Users are put in one global order, rarest first.  Two products can only
+    qualify if the first n - ceil(n * num / den) + 1 users of each audience of
+    n share a user.  A user who rated a large part of the catalogue comes last
+    in every order, so it sits in almost no prefix and creates almost no pairs.
 
-    * Prefix filter, for products with at most ``big`` users.  Users are put
-      in one global order, rarest first; a product keeps only the first
-      n - ceil(n * num / den) + 1 users of its audience in that order, and
-      two products qualify only if these prefixes share a user.  A user who
-      rated a large part of the catalogue comes last in every order, so it
-      sits in almost no prefix and creates almost no pairs.  The per-product
-      ranking window holds at most ``big`` rows.
-    * Size classes, for pairs with a product above ``big`` users.  Jaccard >=
-      num/den bounds the size ratio, so only products above big * num / den
-      users take part, paired through shared users across power-of-two size
-      classes at most d apart; the hot product sits in a class of its own.
+    Prefixes are cut between groups of users with the same number of ratings
+    and the same hash bucket, and keep the group in which they end.  So no
+    pair is lost, and no window holds a row per user however many a product has.
 
     Candidates are verified by exact overlap (expanding the smaller
     audience) and kept when den * n_common >= num * n_union.
     """
-    d = _class_spread(num, den)
     sizes = audience_sizes(audience)
     freq = audience.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
-    sized = audience.join(sizes, "product_id")
-
-    small = sized.filter(F.col("n_users") <= big).join(freq, "user_id")
-    n = F.col("n_users")
-    prefix_len = n - F.expr(f"(n_users * {num} + {den} - 1) div {den}") + 1
-    order = Window.partitionBy("product_id").orderBy("f", "user_id")
-    prefix = small.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= prefix_len)
+    placed = audience.join(freq, "user_id").withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_BUCKETS)))
+    groups = placed.groupBy("product_id", "f", "bucket").agg(F.count(F.lit(1)).alias("n")).join(sizes, "product_id")
+    before = Window.partitionBy("product_id").orderBy("f", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix_len = F.expr(f"n_users - (n_users * {num} + {den} - 1) div {den} + 1")
+    groups = groups.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("before") < prefix_len)
+    prefix = placed.join(groups.select("product_id", "f", "bucket", "n_users"), ["product_id", "f", "bucket"])
     pa = prefix.select(F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"))
     pb = prefix.select(F.col("product_id").alias("pb"), "user_id", F.col("n_users").alias("nb"))
-    from_prefix = (
+    candidates = (
         pa.join(pb, "user_id")
         .filter((F.col("pa") < F.col("pb")) & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
         .select(F.col("pa").alias("product_a"), F.col("pb").alias("product_b"))
+        .distinct()
     )
-
-    floor_size = (big * num) // den
-    large = sized.filter(F.col("n_users") > floor_size)
-    from_classes = _size_class_candidates(large, d, num, den)
-    big_ids = sizes.filter(F.col("n_users") > big).select("product_id")
-    from_classes = from_classes.join(
-        big_ids.withColumnRenamed("product_id", "product_a").withColumn("a_big", F.lit(True)), "product_a", "left"
-    ).join(big_ids.withColumnRenamed("product_id", "product_b").withColumn("b_big", F.lit(True)), "product_b", "left")
-    from_classes = from_classes.filter(F.col("a_big") | F.col("b_big")).select("product_a", "product_b")
-
-    candidates = from_prefix.unionByName(from_classes).distinct()
     verified = pair_overlap(candidates, audience)
     return verified.filter(F.col("n_common") * den >= F.col("n_union") * num)
 
