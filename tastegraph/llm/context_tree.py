@@ -117,7 +117,7 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     bits = grams.select("key", "count", F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(255).cast("int").alias("byte"))
     bits = bits.select("key", "count", "context", decisions().alias("step")).select("key", "count", "context", "step.*")
     of_bit = [F.sum(F.when(F.col("bit") == b, F.col("count")).otherwise(0)).alias(name) for b, name in enumerate(("zeros", "ones"))]
-    leaves = with_estimate(bits.groupBy("context", "node").agg(*of_bit)).withColumn("weighted", F.col("kt")).withColumn("stop", F.lit(1.0))
+    leaves = with_estimate(bits.groupBy("context", "node").agg(*of_bit)).withColumnRenamed("kt", "weighted")
     levels = [materialize(leaves, spark, "tree-level")]
     for length in range(depth - 1, -1, -1):
         shorter = F.col("context").bitwiseAND((1 << 8 * length) - 1).alias("context")
@@ -125,8 +125,12 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
         level = with_estimate(levels[-1].groupBy(shorter, "node").agg(*sums, F.sum("weighted").alias("longer")))
         most = F.greatest("kt", "longer")
         weighted = most + F.log(F.exp(F.col("kt") - most) + F.exp(F.col("longer") - most)) + LN_HALF
-        level = level.withColumn("weighted", weighted).withColumn("stop", F.exp(F.col("kt") + LN_HALF - F.col("weighted")))
-        levels.append(materialize(level.drop("longer"), spark, "tree-level"))
+        levels.append(materialize(level.withColumn("weighted", weighted).drop("kt", "longer"), spark, "tree-level"))
+
+    def with_stop(level: DataFrame) -> DataFrame:
+        return with_estimate(level).withColumn("stop", F.exp(F.col("kt") + LN_HALF - F.col("weighted")))
+
+    levels = [levels[0].withColumn("stop", F.lit(1.0)), *map(with_stop, levels[1:])]
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     mixed = levels.pop().select("context", "node", (F.col("stop") * one).alias("p"), (1 - F.col("stop")).alias("rest"))
     for length, level in zip(range(depth), reversed(levels)):
@@ -172,12 +176,12 @@ def score_texts(docs: DataFrame, learn: str = "learn", depth: int = DEPTH) -> Da
         return pa.concat_tables(parts)
 
     found = materialize(rows.groupBy("block").applyInArrow(count, from_arrow_schema(counted)), spark, "block-counts")
-    sums = found.groupBy("key").agg(F.sum("count").alias("count"))
+    sums = materialize(found.groupBy("key").agg(F.sum("count").alias("count")), spark, "counts")
     words = sums.filter("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     frequency = F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1)))
     priced = words.select("key", frequency.alias("log10p"), (F.col("count") > 0).alias("known"))
-    tree = gram_probabilities(materialize(sums.filter("key >= 0"), spark, "grams"), depth)
+    tree = gram_probabilities(sums.filter("key >= 0"), depth)
     priced = priced.unionByName(tree.withColumn("known", F.lit(True)))
     prices = found.select("block", "key").join(priced, "key")
 
