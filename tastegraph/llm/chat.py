@@ -23,6 +23,7 @@ Template = Callable[[list[Message]], str]
 
 START, END, ESCAPE = "<|im_start|>", "<|im_end|>", "<|"
 WINDOW = 16
+PROBES = "\ue000", "\ue001"
 
 
 def escape(text: str) -> str:
@@ -47,7 +48,8 @@ def rendered_turns(messages: Iterator[Message], template: Template) -> Iterator[
     before it, then ``added``; ``kept`` falls short of the whole exactly where
     the template rewrites history.  text_start and text_end bound the turn's
     own text in ``added``; both are -1 where it can't be told from the rest.
-    The text is found by rendering the turn once more with an empty text.
+    The text is found by rendering the turn twice more, with two different
+    letters as its text: the outputs part exactly where the text begins.
     Only the last WINDOW turns are rendered again for each new one, so a long
     conversation costs no more a turn than a short one; a template may rewrite
     no turn further back.
@@ -64,12 +66,10 @@ def rendered_turns(messages: Iterator[Message], template: Template) -> Iterator[
         after = template(recent)
         kept = len(before) if after.startswith(before) else len(os.path.commonprefix([before, after]))
         added = after[kept:]
-        empty = template([*recent[:-1], message | {"text": ""}])
-        start = len(os.path.commonprefix([after, empty]))
-        tail = len(os.path.commonprefix([after[start:][::-1], empty[start:][::-1]]))
-        start = len(empty) - tail
-        end = len(after) - tail
-        whole = start >= kept and after[:start] + after[end:] == empty
+        marked, other = (template([*recent[:-1], message | {"text": probe}]) for probe in PROBES)
+        start = len(os.path.commonprefix([marked, other]))
+        end = len(after) - (len(marked) - start - 1)
+        whole = kept <= start <= end and after[:start] + after[end:] == marked[:start] + marked[start + 1 :]
         yield offset + kept, added, start - kept if whole else -1, end - kept if whole else -1
         before = after
 
