@@ -123,9 +123,9 @@ def test_lsh_pairs_are_a_subset_of_exact_pairs_and_symmetric(spark, seed):
     assert all((b, a) in directed for a, b in directed)
 
 
-@pytest.mark.parametrize("big", [1, 4, 10**9])
-def test_exact_pairs_match_brute_force_on_both_candidate_paths(spark, big):
-    rng = random.Random(big)
+@pytest.mark.parametrize("seed", [1, 4, 10**9])
+def test_exact_pairs_match_brute_force(spark, seed):
+    rng = random.Random(seed)
     rows = set()
     for p in range(25):
         size = rng.choice([1, 2, 3, 5, 8, 13])
@@ -133,9 +133,11 @@ def test_exact_pairs_match_brute_force_on_both_candidate_paths(spark, big):
         for k in range(size):
             rows.add(((base + k * rng.choice([1, 1, 2])) % 40, p))
     rows.update((999, p) for p in range(0, 25, 2))  # one user who rated half of the products
+    rows.update((u, 100) for u in range(36))  # one product that most users rated
+    rows.update((u, 101) for u in range(4, 40))
     rows = sorted(rows)
     df = spark.createDataFrame(rows, "user_id long, product_id long")
-    got = {(r.product_a, r.product_b): (r.n_common, r.n_union) for r in similarity.exact_similar_pairs(audiences(df), 1, 2, big).collect()}
+    got = {(r.product_a, r.product_b): (r.n_common, r.n_union) for r in similarity.exact_similar_pairs(audiences(df), 1, 2).collect()}
     sets = {}
     for u, p in rows:
         sets.setdefault(p, set()).add(u)
@@ -145,7 +147,7 @@ def test_exact_pairs_match_brute_force_on_both_candidate_paths(spark, big):
             if a < b and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b]):
                 want[(a, b)] = (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
     assert got == want
-    third = {(r.product_a, r.product_b) for r in similarity.exact_similar_pairs(audiences(df), 1, 3, big).collect()}
+    third = {(r.product_a, r.product_b) for r in similarity.exact_similar_pairs(audiences(df), 1, 3).collect()}
     assert third == {(a, b) for a in sets for b in sets if a < b and 3 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
 
 
