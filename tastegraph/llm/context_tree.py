@@ -7,9 +7,9 @@ weighting mixes the estimates of all depths: at each context, one half of the
 prior weight goes to stopping there and one half to looking further back, and
 the corpus decides how that weight shifts.
 
-The tree is a table.  Its weights are summed from the longest contexts up to
-the empty one, level by level, and the mixed probabilities then follow on the
-way back down.  Documents are scored in blocks: a block asks for the distinct
+The tree's weights are summed from the longest contexts up to the empty one,
+and the mixed probabilities then follow on the way back down.  Subtrees below
+short contexts are separate tasks, and so are the nodes above them.  Documents are scored in blocks: a block asks for the distinct
 byte sequences that occur in it, so neither the tree nor a share of it that
 grows with the corpus has to fit anywhere.
 """
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +31,8 @@ from tastegraph.llm.batches import utf8
 from tastegraph.session import materialize
 
 DEPTH = 5
+NEAR = 3
+GROUP_GRAMS = 1 << 20
 BLOCK_BYTES = 32 << 20
 SLICE_BYTES = 2 << 20
 PAD = 0xFF
@@ -39,16 +41,16 @@ LN_HALF = math.log(0.5)
 
 
 def byte_grams(documents: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with its context as one integer, the byte lowest, and the document of each.
+    """Each byte with its context as one integer, and the document of each.
 
-    A context is the ``depth`` bytes before.  Documents start after bytes that
+    The byte is lowest and the one just before it highest.  A context is the ``depth`` bytes before.  Documents start after bytes that
     no UTF-8 text has, and end with one, which is an event like any other byte.
     """
     gap = bytes([PAD]) * depth
     letters = np.frombuffer(gap + gap.join([*documents, b""]), np.uint8)
     count = len(letters) - depth
     grams = np.zeros(count, np.int64)
-    for i in range(depth + 1):
+    for i in (*reversed(range(depth)), depth):
         grams = grams << 8 | letters[i : i + count]
     sizes = np.array([len(d) + 1 for d in documents])
     owner = np.repeat(np.arange(len(documents)), sizes)
@@ -79,32 +81,70 @@ def slices(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[bytes]]]:
         yield start, found
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0, by Stirling's series from x + 8 on."""
     y = x + 8
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    rising = x
-    for i in range(1, 8):
-        rising = rising * (x + i)
-    return series - F.log(rising)
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return series - np.log(np.prod([x + i for i in range(8)], axis=0))
 
 
-def with_estimate(nodes: DataFrame) -> DataFrame:
-    """Add ``kt``, the log probability that the Krichevsky-Trofimov estimator gives all decisions at a node."""
-    kt = log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(F.col("zeros") + F.col("ones") + 1.0)
-    return nodes.withColumn("kt", kt - math.log(math.pi))
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the Krichevsky-Trofimov estimator gives all decisions at a node."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def decisions() -> Column:
-    """The eight decisions behind a byte: the node reached by the bits before, and the bit."""
-    steps = [
-        F.struct(
-            F.shiftright(F.col("byte").bitwiseOR(256), 8 - i).alias("node"),
-            F.shiftright("byte", 7 - i).bitwiseAND(1).alias("bit"),
-        )
-        for i in range(8)
-    ]
-    return F.explode(F.array(*steps))
+def next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The estimator's probability that the next decision at a node is a one."""
+    return (ones + 0.5) / (zeros + ones + 1.0)
+
+
+def gather(paths: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sum values over runs of equal paths: each run's path, the run of every row, and the sums."""
+    starts = np.diff(paths, prepend=-1) != 0
+    first = np.flatnonzero(starts)
+    return paths[first], np.cumsum(starts) - 1, *(np.add.reduceat(v, first) for v in values)
+
+
+def climb(node: tuple[np.ndarray, ...], levels: int) -> tuple[tuple[np.ndarray, ...], list]:
+    """Forget the last byte of all paths ``levels`` times.
+
+    ``node`` has sorted paths, zeros, ones and weighted log probabilities.
+    Returns the same of the shortest paths, and for each level on the way the
+    parent of every row, and the parents' share of stopping and estimates.
+    """
+    paths, zeros, ones, weighted = node
+    steps = []
+    for _ in range(levels):
+        paths, parent, zeros, ones, longer = gather(paths >> 8, zeros, ones, weighted)
+        stopped = estimate(zeros, ones) + LN_HALF
+        weighted = np.logaddexp(stopped, longer + LN_HALF)
+        steps.append((parent, np.exp(stopped - weighted), next_one(zeros, ones)))
+    return (paths, zeros, ones, weighted), steps
+
+
+def descend(steps: list, p: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mix the estimates on the way back: the probability of a one so far, and the weight left for longer contexts."""
+    for parent, stop, one in reversed(steps):
+        p, rest = p + rest * stop * one, rest * (1 - stop)
+        p, rest = p[parent], rest[parent]
+    return p, rest
+
+
+def subtrees(keys: np.ndarray, counts: np.ndarray, far: int) -> Iterator[tuple[np.ndarray, np.ndarray, tuple, list]]:
+    """For each of the eight decisions: order of the grams, their bits in it, the nodes at near contexts, and the steps below.
+
+    A path holds the near context, the node that the byte's earlier bits lead
+    to, and the ``far`` bytes further back.
+    """
+    for turn in range(8):
+        node = (keys & 255 | 256) >> 8 - turn
+        paths = (keys >> 8 * (far + 1) << 8 | node) << 8 * far | keys >> 8 & (1 << 8 * far) - 1
+        order = np.argsort(paths)
+        bits = keys[order] >> 7 - turn & 1
+        paths, parent, ones, both = gather(paths[order], counts[order] * bits, counts[order])
+        zeros = both - ones
+        nodes, steps = climb((paths, zeros, ones, estimate(zeros, ones)), far)
+        yield order, bits, nodes, [(parent, 1.0, next_one(zeros, ones)), *steps]
 
 
 def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
@@ -112,34 +152,49 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
     ``grams`` has key and count, one row per key; grams that only unseen
     texts hold have count 0 and get the probability that the tree gives them.
+
+    Grams that share their last NEAR context bytes form a subtree, which has at
+    most 256 ** (depth - NEAR + 1) grams; a task takes a few of these.  What is
+    above them splits by node, with at most 256 ** NEAR contexts each.
     """
-    spark = grams.sparkSession
-    bits = grams.select("key", "count", F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(255).cast("int").alias("byte"))
-    bits = bits.select("key", "count", "context", decisions().alias("step")).select("key", "count", "context", "step.*")
-    of_bit = [F.sum(F.when(F.col("bit") == b, F.col("count")).otherwise(0)).alias(name) for b, name in enumerate(("zeros", "ones"))]
-    leaves = with_estimate(bits.groupBy("context", "node").agg(*of_bit)).withColumnRenamed("kt", "weighted")
-    levels = [materialize(leaves, spark, "tree-level")]
-    for length in range(depth - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND((1 << 8 * length) - 1).alias("context")
-        sums = [F.sum(name).alias(name) for name in ("zeros", "ones")]
-        level = with_estimate(levels[-1].groupBy(shorter, "node").agg(*sums, F.sum("weighted").alias("longer")))
-        most = F.greatest("kt", "longer")
-        weighted = most + F.log(F.exp(F.col("kt") - most) + F.exp(F.col("longer") - most)) + LN_HALF
-        levels.append(materialize(level.withColumn("weighted", weighted).drop("kt", "longer"), spark, "tree-level"))
-
-    def with_stop(level: DataFrame) -> DataFrame:
-        return with_estimate(level).withColumn("stop", F.exp(F.col("kt") + LN_HALF - F.col("weighted")))
-
-    levels = [levels[0].withColumn("stop", F.lit(1.0)), *map(with_stop, levels[1:])]
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-    mixed = levels.pop().select("context", "node", (F.col("stop") * one).alias("p"), (1 - F.col("stop")).alias("rest"))
-    for length, level in zip(range(depth), reversed(levels)):
-        above = mixed.select(F.col("context").alias("shorter"), "node", F.col("p").alias("p_above"), F.col("rest").alias("rest_above"))
-        longer = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * length) - 1)).join(above, ["shorter", "node"])
-        p = F.col("p_above") + F.col("rest_above") * F.col("stop") * one
-        mixed = longer.select("context", "node", p.alias("p"), (F.col("rest_above") * (1 - F.col("stop"))).alias("rest"))
-    chosen = bits.select("key", "context", "node", "bit").join(mixed, ["context", "node"])
-    return chosen.groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log10p"))
+    near = min(depth, NEAR)
+    far = depth - near
+    groups = 1 + grams.count() // GROUP_GRAMS
+    grouped = grams.select(F.pmod(F.xxhash64(F.shiftright("key", 8 * (far + 1))), F.lit(groups)).alias("group"), "key", "count")
+
+    nodes = pa.schema([("path", pa.int64()), ("zeros", pa.int64()), ("ones", pa.int64()), ("weighted", pa.float64())])
+    mixed = pa.schema([("path", pa.int64()), ("p", pa.float64()), ("rest", pa.float64())])
+    priced = pa.schema([("key", pa.int64()), ("log10p", pa.float64())])
+
+    def below(table: pa.Table) -> pa.Table:
+        found = subtrees(table["key"].to_numpy(), table["count"].to_numpy(), far)
+        return pa.concat_tables(pa.table([pa.array(c) for c in columns], schema=nodes) for _, _, columns, _ in found)
+
+    def above(table: pa.Table) -> pa.Table:
+        columns = [table[name].to_numpy() for name in nodes.names]
+        order = np.argsort(columns[0])
+        paths, *sums = (column[order] for column in columns)
+        _, steps = climb((paths >> 8, *sums), near)
+        columns = [paths, *descend(steps, np.zeros(1), np.ones(1))]
+        return pa.table([pa.array(c) for c in columns], schema=mixed)
+
+    def price(table: pa.Table, mixed: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy()
+        above = mixed["path"].to_numpy()
+        places = np.argsort(above)
+        above = above[places]
+        p_above, rest = (mixed[name].to_numpy()[places] for name in ("p", "rest"))
+        total = np.zeros(len(keys))
+        for order, bits, nodes, steps in subtrees(keys, table["count"].to_numpy(), far):
+            at = np.searchsorted(above, nodes[0])
+            one, _ = descend(steps, p_above[at], rest[at])
+            total[order] += np.log10(np.where(bits == 1, one, 1 - one))
+        return pa.table([table["key"], pa.array(total)], schema=priced)
+
+    tops = grouped.groupBy("group").applyInArrow(below, from_arrow_schema(nodes))
+    tops = tops.groupBy(F.col("path").bitwiseAND(255).alias("node")).applyInArrow(above, from_arrow_schema(mixed))
+    tops = tops.withColumn("group", F.pmod(F.xxhash64(F.shiftright("path", 8)), F.lit(groups)))
+    return grouped.groupBy("group").cogroup(tops.groupBy("group")).applyInArrow(price, from_arrow_schema(priced))
 
 
 def score_texts(docs: DataFrame, learn: str = "learn", depth: int = DEPTH) -> DataFrame:

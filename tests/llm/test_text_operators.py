@@ -189,8 +189,9 @@ def tree_probability(counts, context, bit_path, depth):
     return math.log(0.5) + np.logaddexp(kt, below)
 
 
-def test_context_tree_matches_the_recursion(spark):
-    learned, depth = [b"abab", b"ba"], 2
+@pytest.mark.parametrize("depth", [2, 3, 5])
+def test_context_tree_matches_the_recursion(spark, depth):
+    learned = [b"abab", b"ba"]
     counts = Counter()
 
     def steps(text):
