@@ -51,7 +51,8 @@ def byte_grams(documents: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarr
     count = len(letters) - depth
     grams = np.zeros(count, np.int64)
     for i in (*reversed(range(depth)), depth):
-        grams = grams << 8 | letters[i : i + count]
+        grams <<= 8
+        grams |= letters[i : i + count]
     sizes = np.array([len(d) + 1 for d in documents])
     owner = np.repeat(np.arange(len(documents)), sizes)
     skipped = (depth - 1) * owner
@@ -217,16 +218,18 @@ def score_texts(docs: DataFrame, learn: str = "learn", depth: int = DEPTH) -> Da
     counted = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("count", pa.int64())])
 
     def count(table: pa.Table) -> pa.Table:
-        learned = table["learn"].to_numpy().astype(np.int64)
+        learned = table["learn"].to_numpy()
         parts = []
         for events in (lambda documents: byte_grams(documents, depth), word_keys):
             sums = []
             for start, documents in slices(table["text"]):
                 keys, owner = events(documents)
-                places, distinct = pd.factorize(keys)
-                sums.append(pd.Series(np.bincount(places, learned[start + owner], len(distinct)), distinct))
-            counts = pd.concat(sums).groupby(level=0, sort=False).sum()
-            columns = [np.full(len(counts), table["block"][0].as_py()), counts.index, counts.astype(np.int64)]
+                known = learned[start + owner]
+                for chosen in (True, False):
+                    distinct, times = np.unique(keys[known == chosen], return_counts=True)
+                    sums.append(pd.Series(times * chosen, distinct))
+            counts = pd.concat(sums).groupby(level=0).sum()  # sorted keys compress well
+            columns = [np.full(len(counts), table["block"][0].as_py()), counts.index, counts]
             parts.append(pa.table([pa.array(c) for c in columns], schema=counted))
         return pa.concat_tables(parts)
 
