@@ -33,7 +33,7 @@ from tastegraph.session import materialize
 DEPTH = 5
 NEAR = 3
 GROUP_GRAMS = 1 << 20
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
 PAD = 0xFF
 END_WORD = -1  # words have negative keys, grams others
@@ -227,9 +227,13 @@ def score_texts(docs: DataFrame, learn: str = "learn", depth: int = DEPTH) -> Da
                 known = learned[start + owner]
                 for chosen in (True, False):
                     distinct, times = np.unique(keys[known == chosen], return_counts=True)
-                    sums.append(pd.Series(times * chosen, distinct))
-            counts = pd.concat(sums).groupby(level=0).sum()  # sorted keys compress well
-            columns = [np.full(len(counts), table["block"][0].as_py()), counts.index, counts]
+                    sums.append((distinct, times * chosen))
+            # With counts, numpy finds distinct keys by sorting, much faster here than its hash table.
+            merged, _ = np.unique(np.concatenate([distinct for distinct, _ in sums]), return_counts=True)
+            counts = np.zeros(len(merged), np.int64)
+            for distinct, times in sums:
+                counts[np.searchsorted(merged, distinct)] += times
+            columns = [np.full(len(merged), table["block"][0].as_py()), merged, counts]
             parts.append(pa.table([pa.array(c) for c in columns], schema=counted))
         return pa.concat_tables(parts)
 
