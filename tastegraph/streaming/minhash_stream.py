@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators.minhash import chunked_min_array, minhash_signatures
 from tastegraph.session import run_dir
-from tastegraph.streaming.common import read_batches, run_to_end, table_source
+from tastegraph.streaming.common import FILES_PER_BATCH, read_table, run_to_end, table_source
 
 NUM_HASHES = 180
 HASH_SEED = 1
@@ -19,20 +19,19 @@ def batch_signatures(events: DataFrame) -> DataFrame:
     return minhash_signatures(events, NUM_HASHES, HASH_SEED)
 
 
-def current_signatures(spark: SparkSession, table_dir: str, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """Element-wise minimum of every batch's signature per product.
+def merged_signatures(signatures: DataFrame) -> DataFrame:
+    """Element-wise minimum of all signatures of a product.
 
     The minimum over the union of batches equals the signature of the union
     of their audiences, so late rows and repeats can only lower a value to
     its true minimum.
     """
-    batches = read_batches(spark, table_dir).select("product_id", "signature")
-    return chunked_min_array(batches, "product_id", [f"signature[{k}]" for k in range(num_hashes)])
+    return chunked_min_array(signatures, "product_id", [f"signature[{k}]" for k in range(NUM_HASHES)])
 
 
-def compact(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
-    """Fold all batch folders into one folder of one signature per product at a new path."""
-    current_signatures(spark, table_dir).write.mode("errorifexists").parquet(os.path.join(compacted_dir, "batch_id=0"))
+def current_signatures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained table: one signature per product."""
+    return merged_signatures(read_table(spark, table_dir))
 
 
 def run_signature_stream(
@@ -40,10 +39,10 @@ def run_signature_stream(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Consume the events under ``source`` and return the current signatures."""
-    run_to_end(spark, source, table_dir, checkpoint_dir, batch_signatures, max_files_per_trigger, None, reuse_input=True)
+    run_to_end(spark, source, table_dir, checkpoint_dir, batch_signatures, merged_signatures, max_files_per_trigger, reuse_input=True)
     return current_signatures(spark, table_dir)
 
 

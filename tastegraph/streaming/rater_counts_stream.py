@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.ratings import has_rating
 from tastegraph.session import run_dir
-from tastegraph.streaming.common import read_batches, run_to_end, table_source
+from tastegraph.streaming.common import FILES_PER_BATCH, complete_folders, read_table, run_to_end, table_source, write_folder
 
 
 def rows_per_rater(events: DataFrame) -> DataFrame:
@@ -21,23 +21,27 @@ def rows_per_rater(events: DataFrame) -> DataFrame:
     )
 
 
-def product_rater_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+def merged_raters(raters: DataFrame) -> DataFrame:
+    """Rows of each (product_id, user_id) over several partial results."""
+    return raters.groupBy("product_id", "user_id").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def counts_per_product(raters: DataFrame) -> DataFrame:
     """product_id, n_raters (distinct users), n_rows (counting rows, repeats included).
 
-    Batch partials are summed per (product, user) first, so a user seen in
+    Partial results are summed per (product, user) first, so a user seen in
     several batches counts once as a rater; the per-product step is a
     plain partial-aggregated count and sum, safe for the hot product.
     """
-    per_rater = read_batches(spark, table_dir).groupBy("product_id", "user_id").agg(F.sum("n_rows").alias("n_rows"))
-    return per_rater.groupBy("product_id").agg(
+    return merged_raters(raters).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_raters"), F.sum("n_rows").cast("long").alias("n_rows")
     )
 
 
-def compact(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
-    """Fold all batch folders into one (product_id, user_id, n_rows) folder at a new path."""
-    merged = read_batches(spark, table_dir).groupBy("product_id", "user_id").agg(F.sum("n_rows").alias("n_rows"))
-    merged.write.mode("errorifexists").parquet(os.path.join(compacted_dir, "batch_id=0"))
+def product_rater_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The counts as the last finished run wrote them, one row per product."""
+    versions = complete_folders(spark, os.path.join(table_dir, "products"), "base")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def run_rater_counts(
@@ -45,10 +49,17 @@ def run_rater_counts(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Consume the events under ``source`` and return the current per-product counts."""
-    run_to_end(spark, source, table_dir, checkpoint_dir, rows_per_rater, max_files_per_trigger, None)
+    """Consume the events under ``source``; write and return the current per-product counts.
+
+    ``table_dir`` gets two tables: raters (rows per product and user) and
+    products (the counts, a new version whenever there were new events).
+    """
+    raters, products = (os.path.join(table_dir, name) for name in ("raters", "products"))
+    last = run_to_end(spark, source, raters, checkpoint_dir, rows_per_rater, merged_raters, max_files_per_trigger)
+    if last not in complete_folders(spark, products, "base"):
+        write_folder(counts_per_product(read_table(spark, raters)), products, "base", last)
     return product_rater_counts(spark, table_dir)
 
 

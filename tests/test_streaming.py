@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tastegraph.operators.cleaning import latest_ratings
 from tastegraph.operators.minhash import minhash_signatures
-from tastegraph.streaming import minhash_stream, rater_counts_stream, upsert_stream
-from tastegraph.streaming.common import batch_writer
+from tastegraph.streaming import common, minhash_stream, rater_counts_stream, upsert_stream
+from tastegraph.streaming.common import batch_writer, read_table
 from tests.conftest import data_root
 from tests.oracle import normalized_rows
 
@@ -55,28 +55,44 @@ def test_upsert_survives_restart_and_replay(spark, chunked_source):
             if name.endswith(".parquet"):
                 os.symlink(os.path.join(src, name), os.path.join(source, f"p{part}-{name}"))
     final = upsert_stream.run_rating_upsert(spark, source, table, ckpt, max_files_per_trigger=1)
-    assert len([e for e in os.listdir(table) if e.startswith("batch_id=")]) == 6
+    assert len([e for e in os.listdir(table) if e.startswith("batch-")]) == 6
+    keyed = read_table(spark, table)
+    assert keyed.count() == final.count()
     assert rows(final) == rows(latest_ratings(events))
 
 
-def test_rater_counts_replayed_batch_counts_once(spark, chunked_source):
+def test_replayed_batches_count_once_whatever_is_merged(spark, chunked_source, monkeypatch):
+    """A run that stops between write and commit repeats its batch, also after earlier ones were merged."""
+    folder, events = chunked_source
+    monkeypatch.setattr(common, "BATCHES_PER_BASE", 2)
+    jobs = [
+        (upsert_stream.latest_per_key, upsert_stream.latest_per_key, upsert_stream.latest_per_key),
+        (rater_counts_stream.rows_per_rater, rater_counts_stream.merged_raters, rater_counts_stream.merged_raters),
+        (minhash_stream.batch_signatures, minhash_stream.merged_signatures, minhash_stream.merged_signatures),
+    ]
+    for reduce_batch, merge, view in jobs:
+        table = tempfile.mkdtemp(prefix="replay-")
+        write = batch_writer(table, reduce_batch, merge)
+        for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 5):
+            write(spark.read.parquet(os.path.join(folder, f"part-{batch_id + 1}")), batch_id)
+        assert sorted(common.complete_folders(spark, table, "base")) == [1, 3]
+        assert rows(view(read_table(spark, table))) == rows(reduce_batch(events))
+
+
+def test_rater_counts_are_written_and_resume(spark, chunked_source):
     folder, events = chunked_source
     base = tempfile.mkdtemp(prefix="counts-")
-    table = os.path.join(base, "table")
+    table, checkpoint = os.path.join(base, "table"), os.path.join(base, "ckpt")
     source = staged(folder, range(1, 7))
-    rater_counts_stream.run_rater_counts(spark, source, table, os.path.join(base, "ckpt"), max_files_per_trigger=2)
-    before = rows(rater_counts_stream.product_rater_counts(spark, table))
-    # Replaying batch 0 after a failure overwrites its own folder instead of adding to it.
-    writer = batch_writer(table, rater_counts_stream.rows_per_rater)
-    chunk = spark.read.parquet(*[os.path.join(folder, f"part-{p}") for p in (1, 2)])
-    writer(chunk, 0)
-    after = rows(rater_counts_stream.product_rater_counts(spark, table))
-    assert before == after
+    first = rows(rater_counts_stream.run_rater_counts(spark, source, table, checkpoint, max_files_per_trigger=2))
     valid = events.filter(F.col("rating").isNotNull() & ~F.isnan("rating"))
     expected = valid.groupBy("product_id").agg(
         F.count_distinct("user_id").alias("n_raters"), F.count(F.lit(1)).alias("n_rows")
     )
-    assert after == rows(expected)
+    assert first == rows(expected)
+    assert rows(rater_counts_stream.run_rater_counts(spark, source, table, checkpoint)) == first
+    with pytest.raises(ValueError, match="another checkpoint"):
+        rater_counts_stream.run_rater_counts(spark, source, table, os.path.join(base, "new"))
 
 
 def test_signature_stream_equals_batch(spark, chunked_source):
@@ -87,20 +103,3 @@ def test_signature_stream_equals_batch(spark, chunked_source):
         spark, source, os.path.join(base, "table"), os.path.join(base, "ckpt"), max_files_per_trigger=3
     )
     assert rows(final) == rows(minhash_signatures(events))
-
-
-def test_compaction_keeps_the_current_table(spark, chunked_source):
-    folder, events = chunked_source
-    base = tempfile.mkdtemp(prefix="compact-")
-    table = os.path.join(base, "table")
-    source = staged(folder, range(1, 7))
-    current = upsert_stream.run_rating_upsert(spark, source, table, os.path.join(base, "ckpt"), max_files_per_trigger=2)
-    compacted = os.path.join(base, "compacted")
-    upsert_stream.compact(spark, table, compacted)
-    assert rows(upsert_stream.current_ratings(spark, compacted)) == rows(current)
-    counts_table = os.path.join(base, "counts")
-    rater_counts_stream.run_rater_counts(spark, source, counts_table, os.path.join(base, "ckpt2"), max_files_per_trigger=3)
-    rater_counts_stream.compact(spark, counts_table, os.path.join(base, "counts_compacted"))
-    assert rows(rater_counts_stream.product_rater_counts(spark, os.path.join(base, "counts_compacted"))) == rows(
-        rater_counts_stream.product_rater_counts(spark, counts_table)
-    )
