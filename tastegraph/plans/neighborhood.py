@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import neighborhood, predict
 from tastegraph.plans.data import RatingData
+from tastegraph.session import materialize
 
 CASE_AMPLIFICATION = 1.5
 POPULATION = 3374.0
@@ -87,18 +88,19 @@ def item_based_train_neighbors_predictions(spark: SparkSession, data_dir: str) -
 
 def rescaled_item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw item-based predictions min-max rescaled onto [0, 5] over the batch."""
-    return predict.rescale_predictions(item_based_raw(RatingData(spark, data_dir, stage_train=True)))
+    raw = item_based_raw(RatingData(spark, data_dir, stage_train=True))
+    return predict.rescale_predictions(materialize(raw, spark, "raw-predictions"))
 
 
 def product_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request predicted by its product's mean training rating."""
-    d = RatingData(spark, data_dir, stage_train=True)
+    d = RatingData(spark, data_dir)
     return predict.product_mean_baseline(d.requests, d.train)
 
 
 def user_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request predicted by its user's mean training rating."""
-    d = RatingData(spark, data_dir, stage_train=True)
+    d = RatingData(spark, data_dir)
     return predict.user_mean_baseline(d.requests, d.train)
 
 # Jobs of this module, by name.
