@@ -9,9 +9,10 @@ the corpus decides how that weight shifts.
 
 The tree's weights are summed from the longest contexts up to the empty one,
 and the mixed probabilities then follow on the way back down.  Subtrees below
-short contexts are separate tasks, and so are the nodes above them.  Documents are scored in blocks: a block asks for the distinct
-byte sequences that occur in it, so neither the tree nor a share of it that
-grows with the corpus has to fit anywhere.
+short contexts are separate tasks, and so are the nodes above them.  Documents
+are scored in blocks: a block asks for the distinct byte sequences that occur
+in it, so neither the tree nor a share of it that grows with the corpus has to
+fit anywhere.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ LN_HALF = math.log(0.5)
 def byte_grams(documents: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with its context as one integer, and the document of each.
 
-    The byte is lowest and the one just before it highest.  A context is the ``depth`` bytes before.  Documents start after bytes that
-    no UTF-8 text has, and end with one, which is an event like any other byte.
+    The byte is lowest and the one just before it highest.  A context is the
+    ``depth`` bytes before.  Documents start after bytes that no UTF-8 text
+    has, and end with one, which is an event like any other byte.
     """
     gap = bytes([PAD]) * depth
     letters = np.frombuffer(gap + gap.join([*documents, b""]), np.uint8)
