@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import map_slices, utf8
 from tastegraph.llm.vocabularies import Remembered
+from tastegraph.session import materialize
 
 BUCKETS = 1 << 18
 GRAMS = (3, 4, 5, 6)
 TOXIC_DOCS = 1200
 UNLABELLED_DOCS = 3000
-SAMPLE_BYTES = 6_000
 LEAST_DOCS, LEAST_DEVIATIONS = 3, 4
 STEPS, RATE, SHRINK = 60, 0.05, 4e-4
 EDGES = b".,;:!?#$%&*|<>\"'()[]{}"
@@ -52,18 +52,40 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+def bucket_counts(sampled: DataFrame) -> np.ndarray:
+    """How many unlabelled (first row) and toxic texts (second row) hold each bucket."""
+    schema = pa.schema([("bucket", pa.int32()), ("unlabelled", pa.int64()), ("toxic", pa.int64())])
+
+    def make():
+        features = Features()
+
+        def run(batch):
+            counts = np.zeros((2, BUCKETS), np.int64)
+            for kind, text in zip(batch["kind"].to_pylist(), utf8(batch["text"])):
+                counts[kind, features(text)] += 1
+            found = np.flatnonzero(counts.any(axis=0))
+            return {"bucket": found.astype(np.int32), "unlabelled": counts[0, found], "toxic": counts[1, found]}
+
+        return run
+
+    found = map_slices(sampled, make, schema).groupBy("bucket").agg(F.sum("unlabelled").alias("unlabelled"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, BUCKETS), np.int64)
+    counts[:, found["bucket"].to_numpy()] = found["unlabelled"].to_numpy(), found["toxic"].to_numpy()
+    return counts
+
+
+def telling(counts: np.ndarray, sizes: list[int]) -> np.ndarray:
     """Whether each bucket occurs in clearly more toxic texts than unlabelled ones.
 
-    That takes LEAST_DOCS toxic texts, and a difference of shares of at least
-    LEAST_DEVIATIONS times its standard deviation if both shares were equal.
+    Takes the result of ``bucket_counts`` and the number of texts of either
+    kind.  A telling bucket needs LEAST_DOCS toxic texts, and a difference of
+    shares of at least LEAST_DEVIATIONS times its standard deviation if both
+    shares were equal.
     """
-    counts = [np.bincount(np.concatenate(texts), minlength=BUCKETS) for texts in (toxic, unlabelled)]
-    sizes = [len(toxic), len(unlabelled)]
     pooled = (sum(counts) + 0.5) / (sum(sizes) + 1)
     deviation = np.sqrt(pooled * (1 - pooled) * sum(1 / size for size in sizes))
-    difference = counts[0] / sizes[0] - counts[1] / sizes[1]
-    return (counts[0] >= LEAST_DOCS) & (difference > LEAST_DEVIATIONS * deviation)
+    difference = counts[1] / sizes[1] - counts[0] / sizes[0]
+    return (counts[1] >= LEAST_DOCS) & (difference > LEAST_DEVIATIONS * deviation)
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
@@ -72,10 +94,9 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     With losses l+ and l- for calling a text toxic or clean, the risk is
     prior * E_toxic[l+] + max(0, E_unlabelled[l-] - prior * E_toxic[l-]).
     While the second part is below zero, steps raise it again.  Only buckets
-    that tell toxic texts from others get a weight.
+    that occur in the given texts get a weight.
     """
-    used = telling(toxic, unlabelled)
-    texts = [np.append(text[used[text]], BUCKETS) for text in [*toxic, *unlabelled]]
+    texts = [np.append(text, BUCKETS) for text in [*toxic, *unlabelled]]
     sizes = np.array([len(text) for text in texts])
     buckets, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
     is_toxic = np.arange(len(texts)) < len(toxic)
@@ -101,9 +122,10 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float) -> tuple[np.ndarray,
     """Learn a model from documents, the doc_ids of confirmed toxic ones and the expected toxic share.
 
     At most TOXIC_DOCS confirmed and UNLABELLED_DOCS other documents are used,
-    chosen by a hash of their id, and SAMPLE_BYTES of each; only their features
-    reach the driver.  Without any of either kind the model scores every text
-    with ``prior``.
+    chosen by a hash of their id, each with its whole text.  Tasks extract the
+    features; of each text only those that tell toxic texts from others reach
+    the driver.  Without any of either kind the model scores every text with
+    ``prior``.
     """
 
     def sample(ids: DataFrame, count: int, kind: int) -> DataFrame:
@@ -112,21 +134,25 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float) -> tuple[np.ndarray,
 
     chosen = sample(toxic, TOXIC_DOCS, 1).unionByName(sample(docs, UNLABELLED_DOCS, 0))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
+    sampled = materialize(rows.select("kind", "doc_id", "text"), docs.sparkSession, "toxicity-sample")
+    sizes = dict(map(tuple, sampled.groupBy("kind").count().collect()))
+    if len(sizes) < 2:
+        return np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))
+    used = telling(bucket_counts(sampled), [sizes[0], sizes[1]])
     schema = pa.schema([("kind", pa.int32()), ("doc_id", pa.int64()), ("buckets", pa.binary())])
 
     def make():
         features = Features()
-        return lambda batch: {
-            "kind": batch["kind"],
-            "doc_id": batch["doc_id"],
-            "buckets": [features(text[:SAMPLE_BYTES]).tobytes() for text in utf8(batch["text"])],
-        }
-
-    found = sorted(map(tuple, map_slices(rows.select("kind", "doc_id", "text"), make, schema).collect()))
-    kinds = [[np.frombuffer(buckets, "<i4") for kind, _, buckets in found if kind == k] for k in (1, 0)]
-    if not all(kinds):
-        return np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))
-    return fit(*kinds, prior)
+
+        def run(batch):
+            found = map(features, utf8(batch["text"]))
+            return {"kind": batch["kind"], "doc_id": batch["doc_id"], "buckets": [text[used[text]].tobytes() for text in found]}
+
+        return run
+
+    found = sorted(map(tuple, map_slices(sampled, make, schema).collect()))
+    toxic_texts, unlabelled = ([np.frombuffer(buckets, "<i4") for kind, _, buckets in found if kind == k] for k in (1, 0))
+    return fit(toxic_texts, unlabelled, prior)
 
 
 def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], list[float]]:

@@ -147,6 +147,17 @@ def test_toxicity_learns_from_few_confirmed_texts(spark):
     assert [round(r.score, 6) for r in toxicity.score(empty, untrained).collect()] == [0.2, 0.2]
 
 
+def test_toxicity_learns_from_the_ends_of_long_texts(spark):
+    # Invented texts; "grumblefoot" stands for an insult.
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(words, k=4000) + ["grumblefoot!"] * (i % 5 == 0))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    seen = table.filter("doc_id < 300")
+    scores = toxicity.score(table, toxicity.train(seen, seen.filter("doc_id % 10 = 0"), 0.2)).collect()
+    assert all((r.score >= 0.7) == (r.doc_id % 5 == 0) for r in scores if r.doc_id >= 300)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [round(rng.uniform(-1, 1), 1) for _ in range(40)]) for i in range(120)]
