@@ -26,9 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: that with the smallest doc_id."""
-    classes = simhash.near_duplicate_classes(docs, shingle_words=3, max_bits=2)
-    return docs.join(classes.select(F.col("component_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate class: one with the smallest doc_id, or with none if the whole class has none.
+
+    Ids can be missing or repeated, so rows are told apart by a key of their own.
+    """
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), spark, "keyed-documents")
+    classes = simhash.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    members = classes.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline on rows whose ids are missing or repeated."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import corpus_pipeline
+
+
+def test_one_row_stays_of_each_near_duplicate_class(spark):
+    # Invented texts; ids are left out or repeated on purpose.
+    rows = [(None, "one lone text without id"), (None, "two rows without any id"), (None, "two rows without any id")]
+    rows += [(3, "the same row three times")] * 3 + [(5, "the same row three times")]
+    rows += [(None, "some rows have an id"), (8, "some rows have an id"), (9, "Some rows have an id"), (3, "other text under that id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter({rows[0], rows[1], rows[3], rows[8], rows[10]})
