@@ -41,7 +41,7 @@ def marked_turns(messages: list[Message]) -> str:
     return "".join(f"{START}{escape(m['role'])}\n{escape(m['text'])}{END}\n" for m in messages)
 
 
-def rendered_turns(messages: Iterator[Message], template: Template) -> Iterator[tuple[int, str, int, int]]:
+def rendered_turns(messages: Iterator[Message], template: Template, local: bool = False) -> Iterator[tuple[int, str, int, int]]:
     """What each turn adds to the output, as (kept, added, text_start, text_end).
 
     The output after a turn is the first ``kept`` characters of the output
@@ -50,14 +50,15 @@ def rendered_turns(messages: Iterator[Message], template: Template) -> Iterator[
     own text in ``added``; both are -1 where it can't be told from the rest.
     The text is found by rendering the turn twice more, with two different
     letters as its text: the outputs part exactly where the text begins.
-    Only the last WINDOW turns are rendered again for each new one, so a long
-    conversation costs no more a turn than a short one; a template may rewrite
-    no turn further back.
+    Every turn is rendered with all turns before it.  ``local`` promises that
+    the template renders each turn alike whatever stands around it; then only
+    the last WINDOW turns are rendered again for each new one, so a long
+    conversation costs no more a turn than a short one.
     """
     recent: list[Message] = []
     before, offset = "", 0
     for message in messages:
-        if len(recent) == WINDOW:
+        if local and len(recent) == WINDOW:
             recent = recent[WINDOW // 2 :]
             rendered = template(recent)
             offset += len(before) - len(rendered)
@@ -74,7 +75,7 @@ def rendered_turns(messages: Iterator[Message], template: Template) -> Iterator[
         before = after
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns, trained_role: str = "assistant") -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns, trained_role: str = "assistant", local: bool = False) -> DataFrame:
     """Render conversations and mark the text that a model learns from.
 
     Takes conv_id, turn, role and text; returns one row per turn: conv_id,
@@ -83,9 +84,15 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, tr
     Joining ``added`` in order gives the formatted conversation wherever
     ``kept`` always equals the length so far.  Null roles and texts count as
     empty.  Turns are ordered by turn (null first), role and text; repeated
-    rows stay.  Rows with a null conv_id form one conversation.  Turns stream
-    through a task one by one, so no conversation has to fit into memory.
+    rows stay.  Rows with a null conv_id form one conversation.
+
+    With the default template, or one declared ``local`` (see
+    ``rendered_turns``), turns stream through a task one by one, so no
+    conversation has to fit into memory.  Any other template gets the whole
+    conversation so far at each turn, so a conversation must fit into memory
+    and its time grows with the square of its length.
     """
+    local = local or template is marked_turns
     fields = [("conv_id", pa.int64()), ("position", pa.int64()), ("kept", pa.int64()), ("added", pa.string())]
     fields += [("text_start", pa.int64()), ("text_end", pa.int64()), ("trained", pa.bool_())]
     schema = pa.schema(fields)
@@ -99,7 +106,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, tr
                     roles.append(role or "")
                     yield {"role": role or "", "text": text or ""}
 
-            for position, (kept, added, start, end) in enumerate(rendered_turns(noted(), template)):
+            for position, (kept, added, start, end) in enumerate(rendered_turns(noted(), template, local)):
                 rows.append((conv_id, position, kept, added, start, end, roles.pop() == trained_role and start >= 0))
                 if len(rows) == 200:
                     yield as_batch(rows, schema)

@@ -189,6 +189,26 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert output == last_only(messages)
 
 
+def test_templates_see_long_conversations_from_their_first_turn(spark):
+    # Made-up turns; the template moves the system text into the latest user turn and insists on the order of roles.
+    def system_in_last_user_turn(messages):
+        system, *turns = messages
+        if system["role"] != "system" or any(m["role"] != ("user", "assistant")[i % 2] for i, m in enumerate(turns)):
+            raise ValueError("roles must alternate after a system message")
+        latest = (len(turns) - 1) // 2 * 2
+        return "".join(f"[{system['text'] if i == latest else ''}{m['text']}]" for i, m in enumerate(turns))
+
+    messages = [{"role": "system", "text": "Be kind. "}] + [{"role": ("user", "assistant")[i % 2], "text": f"turn {i}"} for i in range(40)]
+    table = spark.createDataFrame([(1, i, m["role"], m["text"]) for i, m in enumerate(messages)], "conv_id long, turn int, role string, text string")
+    output = ""
+    for row in chat.format_conversations(table, system_in_last_user_turn).orderBy("position").collect():
+        output = output[: row.kept] + row.added
+        assert output == system_in_last_user_turn(messages[: row.position + 1])
+    assert row.position == 40
+    whole, windowed = (list(chat.rendered_turns(iter(messages), chat.marked_turns, local)) for local in (False, True))
+    assert whole == windowed
+
+
 def tree_probability(counts, context, bit_path, depth):
     """log P of all decisions below a context, by the recursion of context-tree weighting."""
     zeros, ones = (sum(c for (past, path, bit), c in counts.items() if path == bit_path and bit == b and past.endswith(context)) for b in (0, 1))
