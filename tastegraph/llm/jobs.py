@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.llm import bpe_prefix, context_tree, packing, quality, secret_scan, simhash, token_files, toxicity, vector_search
+from tastegraph.llm import bpe_prefix, centroids, context_tree, filter_audit, packing, quality, secret_scan, simhash, token_files, toxicity, url_filter, vector_search
 from tastegraph.session import run_dir
 
 BASE_SECRETS = ("assign", "access", "hex")
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -112,3 +113,18 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = bpe_prefix.encode_and_decode(read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
     ids, decoded = F.sha2(F.array_join("ids", ","), 256), F.sha2("decoded", 256)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), decoded.alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, at every step of all their orders."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its cluster, one of eight."""
+    return centroids.cluster(read(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return url_filter.judge(read(spark, data_dir, "pages"), URL_RULES)
