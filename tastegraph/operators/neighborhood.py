@@ -13,10 +13,11 @@ Inputs use ``train`` = (user_id, product_id, rating) with unique keys and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.functions.stats import amplify, pearson_from_sums
+from tastegraph.functions.stats import amplify, is_finite, pearson_from_sums, steady_sum
+from tastegraph.operators.pairing import pair_within
 from tastegraph.operators.profiles import user_sums
 
 
@@ -55,14 +56,15 @@ def pair_co_raters(train: DataFrame, pairs: DataFrame) -> DataFrame:
     Returns product_id, neighbor_id, user_id, x (rating of product_id),
     y (rating of neighbor_id) and dev (x minus that user's mean over their
     other products).  Each user's ratings of requested products meet the
-    user's other ratings, and only needed pairs stay.
+    user's other ratings, in cells of bounded size however much a user rated,
+    and only needed pairs stay.
     """
     rated = with_deviations(train)
     asked = rated.join(pairs.select("product_id").distinct(), "product_id", "left_semi")
-    left = asked.select("user_id", "product_id", F.col("rating").alias("x"), "dev")
-    right = rated.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"))
+    left = asked.select("user_id", "product_id", F.col("rating").alias("x"), "dev", "deg")
+    right = rated.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"), "deg")
     return (
-        left.join(right, "user_id")
+        pair_within(left, right, "user_id", ("product_id", "neighbor_id"), "deg")
         .filter(F.col("product_id") != F.col("neighbor_id"))
         .join(pairs.select("product_id", "neighbor_id"), ["product_id", "neighbor_id"], "left_semi")
         .select("product_id", "neighbor_id", "user_id", "x", "y", "dev")
@@ -90,11 +92,6 @@ def pearson_weights(rows: DataFrame, keys: list[str], x: str = "x", y: str = "y"
     return sums.select(*keys, "n_common", weight.alias("weight"))
 
 
-def _ordered_sum(value: Column) -> Column:
-    """Sum of doubles that doesn't depend on the order of rows: terms are rounded to 15 decimals and added exactly."""
-    return F.sum(value.cast("decimal(28,15)")).cast("double")
-
-
 class NeighbourhoodInputs:
     """Shared intermediate results of one train / request split.
 
@@ -152,10 +149,16 @@ class NeighbourhoodInputs:
         Pearson sums and v's deviation on p in a single fixed-width, partially
         aggregated pass; a second aggregation sums the weighted deviations
         per request.  With ``rho`` the weights are case-amplified first.
+
+        Most neighbours share a single product, so rows are dealt by (u, p, v)
+        as they are: adding them up before the shuffle would only widen them.
+        Neighbours whose deviation isn't finite, because of an infinite
+        rating, count in n_neighbors but carry no weight.
         """
-        rows = self._request_neighbours()
+        keys = ["user_id", "product_id", "neighbor_id"]
+        rows = self._request_neighbours().select(*keys, "x", "y", "dev").repartition(*keys)
         X, Y = F.col("x"), F.col("y")
-        per_neighbour = rows.groupBy("user_id", "product_id", "neighbor_id").agg(
+        per_neighbour = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(X).alias("sx"),
             F.sum(Y).alias("sy"),
@@ -166,13 +169,14 @@ class NeighbourhoodInputs:
         )
         weight = pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxy"), F.col("sxx"), F.col("syy"))
         w = weight if rho is None else amplify(weight, rho)
+        term = F.col("w") * F.col("dev")
         return (
             per_neighbour.select("user_id", "product_id", w.alias("w"), "dev")
             .groupBy("user_id", "product_id")
             .agg(
                 F.count(F.lit(1)).alias("n_neighbors"),
-                _ordered_sum(F.abs("w")).alias("den"),
-                _ordered_sum(F.col("w") * F.col("dev")).alias("dev"),
+                steady_sum(F.when(is_finite(term), F.abs("w"))).alias("den"),
+                steady_sum(F.when(is_finite(term), term)).alias("dev"),
             )
         )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegraph.operators.pairing import pair_within
+
 # Hash buckets that part users with equally many ratings.
 PREFIX_BUCKETS = 256
 
@@ -110,15 +112,16 @@ def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> Data
 def co_occurring_pairs(audience: DataFrame) -> DataFrame:
     """Every unordered product pair sharing at least one user, with exact Jaccard.
 
-    Pairs come from a self-join on the user; counts are reduced map-side by
-    pair.  Work is the sum over users of their product count squared, which
-    is what listing all co-occurring pairs requires.
+    Pairs come from a self-join on the user, in cells of bounded size; counts
+    are reduced map-side by pair.  Work is the sum over users of their product
+    count squared, which is what listing all co-occurring pairs requires.
     """
     sizes = audience_sizes(audience)
-    left = audience.select(F.col("product_id").alias("product_a"), "user_id")
-    right = audience.select(F.col("product_id").alias("product_b"), "user_id")
+    rated = audience.join(audience.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id")
+    left = rated.select(F.col("product_id").alias("product_a"), "user_id", "n")
+    right = rated.select(F.col("product_id").alias("product_b"), "user_id", "n")
     common = (
-        left.join(right, "user_id")
+        pair_within(left, right, "user_id", ("product_a", "product_b"), "n")
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("n_common"))
