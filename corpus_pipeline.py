@@ -14,6 +14,13 @@ from tastegraph.llm import jobs, packing, quality, secret_scan, simhash, toxicit
 from tastegraph.session import materialize
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as it takes to differ from all columns."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity."""
     return toxicity.without_toxic(docs, jobs.toxicity_model(spark, docs, data_dir))
@@ -21,8 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality.with_quality(docs, jobs.trusted_ratios(spark, docs, data_dir))
-    return judged.filter("quality.kept").select(*docs.columns)
+    name = unused(docs, "quality")
+    judged = quality.with_quality(docs, jobs.trusted_ratios(spark, docs, data_dir), name=name)
+    return judged.filter(F.col(name)["kept"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,12 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Ids can be missing or repeated, so rows are told apart by a key of their own.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), spark, "keyed-documents")
-    classes = simhash.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    members = classes.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
-    kept = members.groupBy("component_id").agg(first).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    key = unused(docs, "row_key")
+    keyed = materialize(docs.withColumn(key, F.monotonically_increasing_id()), spark, "keyed-documents")
+    classes = simhash.near_duplicate_classes(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    members = classes.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", key)).alias("first")
+    kept = members.groupBy("component_id").agg(first).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -91,14 +91,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return ratios
 
 
-def with_quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """Add the struct column ``quality`` to every row of docs.
+def with_quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, name: str = "quality") -> DataFrame:
+    """Add a struct column, ``quality`` unless named otherwise, to every row of docs.
 
     Its fields: n_words, word_chars (code points in words), n_symbols (of
     ``#*$%&|<>``), n_dup_lines (lines with a word that equal an earlier one),
     n_repeat_words (words in repeated three-word windows), base_failed (under
     50 words, or over half of them repeated), score (mean log ratio) and kept.
-    Null and empty texts have zero counts and fail.  A column named quality is
+    Null and empty texts have zero counts and fail.  A column of the same name is
     replaced; all others pass through.
     """
     weights = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
@@ -137,4 +137,4 @@ def with_quality(docs: DataFrame, ratios: list[float], threshold: float = THRESH
             (~failed & (m["score"] >= threshold)).alias("kept"),
         )
 
-    return docs.withColumn("quality", bound(found, judged))
+    return docs.withColumn(name, bound(found, judged))

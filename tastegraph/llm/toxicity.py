@@ -122,7 +122,8 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float) -> tuple[np.ndarray,
     """Learn a model from documents, the doc_ids of confirmed toxic ones and the expected toxic share.
 
     At most TOXIC_DOCS confirmed and UNLABELLED_DOCS other documents are used,
-    chosen by a hash of their id, each with its whole text.  Tasks extract the
+    chosen by a hash of their id, each with its whole text; an id with several
+    texts counts once, with the least of them.  Tasks extract the
     features; of each text only those that tell toxic texts from others reach
     the driver.  Without any of either kind the model scores every text with
     ``prior``.
@@ -134,7 +135,7 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float) -> tuple[np.ndarray,
 
     chosen = sample(toxic, TOXIC_DOCS, 1).unionByName(sample(docs, UNLABELLED_DOCS, 0))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
-    sampled = materialize(rows.select("kind", "doc_id", "text"), docs.sparkSession, "toxicity-sample")
+    sampled = materialize(rows.groupBy("kind", "doc_id").agg(F.min("text").alias("text")), docs.sparkSession, "toxicity-sample")
     sizes = dict(map(tuple, sampled.groupBy("kind").count().collect()))
     if len(sizes) < 2:
         return np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 700_000
+CACHED, LONGEST_CACHED = 700_000, 48
 
 
 def byte_letters() -> list[str]:
@@ -59,7 +59,11 @@ class Vocabulary:
 
 
 class Remembered(dict):
-    """Values of a function by argument; beyond CACHED entries nothing more is kept."""
+    """Values of a function by argument.
+
+    Keeps at most CACHED of them, and none of a word longer than
+    LONGEST_CACHED, of which texts without spaces are full.
+    """
 
     def __init__(self, function):
         super().__init__()
@@ -67,7 +71,8 @@ class Remembered(dict):
 
     def __missing__(self, key):
         value = self.function(key)
-        if len(self) < CACHED:
+        length = len(key) if isinstance(key, (str, bytes)) else 0
+        if length <= LONGEST_CACHED and len(self) < CACHED:
             self[key] = value
         return value
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tastegraph.llm import bpe_prefix, chat, context_tree, packing, quality, range_coder, secret_scan, token_files, toxicity, vector_search
+from tastegraph.llm import bpe_prefix, chat, context_tree, packing, quality, range_coder, secret_scan, token_files, toxicity, vector_search, vocabularies
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -243,3 +243,18 @@ def test_context_tree_matches_the_recursion(spark, depth):
         assert got[doc_id].score == pytest.approx(expected / math.log(10), rel=1e-6)
     assert (got[5].n_tokens, got[5].n_known, got[5].train_tokens) == (3, 1, 4)
     assert got[5].base_score == pytest.approx(2 * math.log10(0.5 / 6) + math.log10(2.5 / 6))
+
+
+def test_repeated_ids_count_once_in_the_toxicity_sample(spark, monkeypatch):
+    """However often a labelled id is repeated, its features reach the driver once."""
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, prior: sizes.append((len(toxic), len(unlabelled))))
+    # Invented texts.
+    rows = [(1, f"awful row {i % 7}") for i in range(500)] + [(i, "awful words") for i in range(2, 30)] + [(i, "kind words") for i in range(30, 90)]
+    toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i,) for i in range(1, 30)], "doc_id long"), 0.1)
+    assert sizes == [(29, 89)]
+
+
+def test_long_words_are_not_remembered():
+    lengths = vocabularies.Remembered(len)
+    assert [lengths["a" * n] for n in (3, 48, 49, 10_000)] == [3, 48, 49, 10_000] and len(lengths) == 2
