@@ -162,6 +162,48 @@ def top_neighbors(edges: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def audience_classes(audience: DataFrame) -> DataFrame:
+    """(product_id, class_id): products with exactly the same users share a class, named after the smallest of them.
+
+    Sets are compared by size and two independent 64-bit hashes.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "user_id")).alias(f"hash_{seed}") for seed in (1, 2)]
+    sets = audience.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_users"), *hashes)
+    same = ["n_users", "hash_1", "hash_2"]
+    return sets.join(sets.groupBy(*same).agg(F.min("product_id").alias("class_id")), same).select("product_id", "class_id")
+
+
+def expand_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of classes as pairs of their members, product_a < product_b; other columns are repeated.
+
+    A class paired with itself stands for all pairs of its members.
+    """
+    a = classes.select(F.col("class_id").alias("product_a"), F.col("product_id").alias("_a"))
+    b = classes.select(F.col("class_id").alias("product_b"), F.col("product_id").alias("_b"))
+    members = pairs.join(a, "product_a").join(b, "product_b").filter((F.col("product_a") != F.col("product_b")) | (F.col("_a") < F.col("_b")))
+    values = [name for name in pairs.columns if name not in ("product_a", "product_b")]
+    return members.select(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"), *values)
+
+
+def top_neighbors_of_members(edges: DataFrame, classes: DataFrame, k: int = 10) -> DataFrame:
+    """What top_neighbors gives for all members, from directed edges between classes only.
+
+    Members of a class are equally similar to any other product, and 1 to
+    each other.  So k + 1 members of each class are enough to choose from, and
+    k + 1 neighbours of a class serve all its members, each without itself.
+    The work grows with the number of products, not of pairs in a class.
+    """
+    largest = Window.partitionBy("class_id").orderBy(F.col("product_id").desc())
+    chosen = classes.withColumn("place", F.row_number().over(largest)).filter(F.col("place") <= k + 1)
+    chosen = chosen.select(F.col("class_id").alias("neighbor_id"), F.col("product_id").alias("member"))
+    own = classes.select(F.col("class_id").alias("product_id")).distinct()
+    own = own.select("product_id", F.col("product_id").alias("neighbor_id"), F.lit(1.0).alias("jaccard"))
+    offered = edges.select("product_id", "neighbor_id", "jaccard").unionByName(own).join(chosen, "neighbor_id")
+    offered = top_neighbors(offered.select("product_id", F.col("member").alias("neighbor_id"), "jaccard"), k + 1)
+    offered = offered.select(F.col("product_id").alias("class_id"), "neighbor_id", "jaccard")
+    return top_neighbors(classes.join(offered, "class_id").filter(F.col("product_id") != F.col("neighbor_id")), k)
+
+
 def normalize_pairs(pairs: DataFrame, a: str = "product_a", b: str = "product_b") -> DataFrame:
     """Unordered pairs as distinct (smaller, larger) rows; self-pairs dropped."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegraph.operators import cleaning, minhash, profiles, similarity, split
 from tastegraph.operators.neighborhood import NeighbourhoodInputs
@@ -100,17 +101,50 @@ class RatingData:
     def neighbourhood(self) -> NeighbourhoodInputs:
         return NeighbourhoodInputs(self.train, self.requests)
 
+    @cached_property
+    def classes(self) -> DataFrame:
+        """Products with identical audiences, over all events."""
+        return similarity.audience_classes(self.audience)
+
+    @cached_property
+    def train_classes(self) -> DataFrame:
+        """Products with identical audiences in the training set."""
+        return similarity.audience_classes(self.train_audience)
+
+    def _of(self, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Signatures, audience and classes from all events or from training only."""
+        if source == "all":
+            return self.signatures, self.audience, self.classes
+        return self.train_signatures, self.train_audience, self.train_classes
+
+    def class_candidates(self, bands: int, source: str) -> DataFrame:
+        """LSH candidate pairs among one product of each class."""
+        signatures, _, classes = self._of(source)
+        named = classes.filter("product_id = class_id").select("product_id")
+        return minhash.lsh_candidates(signatures.join(named, "product_id", "left_semi"), bands, BAND_ROWS)
+
     def candidates(self, bands: int = SIMILAR_BANDS, source: str = "all") -> DataFrame:
-        """LSH candidate pairs with n_bands, from all events or from training only."""
-        sigs = self.signatures if source == "all" else self.train_signatures
-        return minhash.lsh_candidates(sigs, bands, BAND_ROWS)
+        """LSH candidate pairs with n_bands, from all events or from training only.
+
+        Products with identical audiences agree in every band, so only one of
+        each class is looked up and its pairs are expanded afterwards.
+        """
+        classes = self._of(source)[2]
+        itself = [F.col("class_id").alias(name) for name in ("product_a", "product_b")]
+        alike = classes.filter("product_id != class_id").select(*itself, F.lit(bands).alias("n_bands")).distinct()
+        return similarity.expand_pairs(self.class_candidates(bands, source).unionByName(alike), classes)
 
     def verified(self, bands: int = SIMILAR_BANDS, source: str = "all") -> DataFrame:
         """Candidate pairs with their exact audience Jaccard."""
-        aud = self.audience if source == "all" else self.train_audience
-        return similarity.pair_overlap(self.candidates(bands, source), aud)
+        _, audience, classes = self._of(source)
+        found = similarity.pair_overlap(self.class_candidates(bands, source), audience)
+        alike = classes.filter("product_id != class_id").select(F.col("class_id").alias("product_id")).distinct()
+        n, itself = F.col("n_users"), [F.col("product_id").alias(name) for name in ("product_a", "product_b")]
+        alike = similarity.audience_sizes(audience).join(alike, "product_id").select(*itself, n.alias("n_common"), n.alias("n_union"), F.lit(1.0).alias("jaccard"))
+        return similarity.expand_pairs(found.unionByName(alike), classes)
 
     def neighbours(self, source: str = "all") -> DataFrame:
         """Each product's ten nearest 35-band candidate neighbours."""
-        edges = similarity.symmetric_edges(self.verified(NEIGHBOUR_BANDS, source))
-        return similarity.top_neighbors(edges, NEIGHBOURS_K)
+        _, audience, classes = self._of(source)
+        edges = similarity.symmetric_edges(similarity.pair_overlap(self.class_candidates(NEIGHBOUR_BANDS, source), audience))
+        return similarity.top_neighbors_of_members(edges, classes, NEIGHBOURS_K)
