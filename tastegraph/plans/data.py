@@ -30,13 +30,15 @@ class RatingData:
     reused.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage_train: bool = False):
-        """``stage_train`` writes the training set once as a parquet table in the
+    def __init__(self, spark: SparkSession, data_dir: str = "", stage_train: bool = False, events: DataFrame | None = None):
+        """``events`` stands in for the folder's rating events.  ``stage_train`` writes the training set once as a parquet table in the
         shared folder; jobs that read it in many branches then scan that table
         instead of re-deriving it from the events each time."""
         self.spark = spark
         self.data_dir = data_dir
         self.stage_train = stage_train
+        if events is not None:
+            self.events = events
 
     @cached_property
     def events(self) -> DataFrame:

@@ -21,9 +21,7 @@ def data(spark):
         for n in range(copies[i]):
             product = draw.randrange(10**12)
             rows += [(u, product) for u in users] * (1 + n % 2)
-    d = RatingData(spark, "")
-    d.events = spark.createDataFrame(rows, "user_id long, product_id long")
-    return d
+    return RatingData(spark, events=spark.createDataFrame(rows, "user_id long, product_id long"))
 
 
 def test_pairs_and_neighbours_equal_those_found_one_by_one(data):
