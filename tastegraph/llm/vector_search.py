@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 DIMENSIONS = 16
-QUERY_ROWS = 1024
-VECTOR_ROWS = 8192
+QUERY_ROWS, QUERIES_AT_ONCE = 16384, 1024
+VECTOR_ROWS, BLOCKS_IN_CELL = 8192, 8
 EXACT = 1 << 52
 
 
@@ -59,22 +59,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64
     Both tables have vec_id and embedding.  Components x count as
     floor(scale * x).  Returns query_id, rank (from 1), vec_id and score, ties
     to the smaller vec_id; fewer than k rows where there are fewer candidates.
-    A query never finds its own vec_id.  Vectors that are null or hold a null
-    or non-finite component take no part, nor do pairs of unequal length.
-    Repeated rows are separate candidates.  An empty table gives no rows.
-
-    Queries and vectors are packed into blocks of bounded size and every block
-    of queries meets every block of vectors once, in a task that keeps k rows
-    for each query.
+    A query never finds its own vec_id.  Vectors without vec_id, that are null
+    or that hold a null or non-finite component take no part, nor do pairs of
+    unequal length.  Repeated rows are separate candidates.  An empty table
+    gives no rows.
+
+    Queries and vectors are packed into blocks of bounded size.  Every block
+    of queries meets every block of vectors once, in cells that hold one block
+    of queries and a few of vectors, and k rows stay for each query.  Vectors
+    are copied once for every QUERY_ROWS queries, and queries once for every
+    VECTOR_ROWS * BLOCKS_IN_CELL vectors.
     """
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
-    def packed(table: DataFrame, name: str, rows: int) -> DataFrame:
-        whole = whole_vectors(table, scale).withColumn("size", F.size("vector"))
-        blocks = F.greatest(F.lit(1), F.ceil(F.lit(whole.count() / rows))).cast("int")
-        numbered = whole.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), blocks))
+    def packed(table: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
+        whole = whole_vectors(table, scale).filter("vec_id IS NOT NULL").withColumn("size", F.size("vector"))
+        blocks = 1 + whole.count() // rows
+        numbered = whole.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int"))
         gathered = F.collect_list(F.struct("vec_id", "vector"))
-        return numbered.groupBy("size", "block").agg(gathered.alias(name)).withColumnRenamed("block", f"{name}_block")
+        return numbered.groupBy("size", "block").agg(gathered.alias(name)), blocks
 
     def matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, vectors = rows.field("vec_id").to_numpy(zero_copy_only=False), rows.field("vector")
@@ -83,15 +86,22 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64
     def run(batches):
         for batch in batches:
             for left, right in zip(batch["queries"], batch["vectors"]):
-                (query_ids, q), (ids, v) = matrix(left.values), matrix(right.values)
-                peak = len(q) * float(np.abs(q).max(initial=0)) * float(np.abs(v).max(initial=0))
-                exact = np.float32 if peak < 1 << 23 else np.float64 if peak < EXACT else object
-                found = [*best_in_block(np.ascontiguousarray(q, exact), np.ascontiguousarray(v, exact), query_ids, ids, k)]
-                row, column, score = (np.concatenate(part) for part in zip(*found))
-                yield pa.RecordBatch.from_pydict({"query_id": query_ids[row], "vec_id": ids[column], "score": score.astype(np.int64)}, schema=schema)
-
-    left, right = packed(queries, "queries", QUERY_ROWS), packed(vectors, "vectors", VECTOR_ROWS)
-    pairs = left.join(right, "size").select("queries", "vectors").repartition(F.col("queries")[0]["vec_id"], F.col("vectors")[0]["vec_id"])
+                (ids, v), n = matrix(right.values), len(left.values)
+                for start in range(0, n, QUERIES_AT_ONCE):
+                    query_ids, q = matrix(left.values.slice(start, QUERIES_AT_ONCE))
+                    peak = len(q) * float(np.abs(q).max(initial=0)) * float(np.abs(v).max(initial=0))
+                    exact = np.float32 if peak < 1 << 23 else np.float64 if peak < EXACT else object
+                    found = [*best_in_block(np.ascontiguousarray(q, exact), np.ascontiguousarray(v, exact), query_ids, ids, k)]
+                    row, column, score = (np.concatenate(part) for part in zip(*found))
+                    yield pa.RecordBatch.from_pydict({"query_id": query_ids[row], "vec_id": ids[column], "score": score.astype(np.int64)}, schema=schema)
+
+    (left, query_blocks), (right, vector_blocks) = packed(queries, "queries", QUERY_ROWS), packed(vectors, "vectors", VECTOR_ROWS)
+    context, key = vectors.sparkSession.sparkContext, ["size", "block", "cell"]
+    cells = max(1 + (vector_blocks - 1) // BLOCKS_IN_CELL, min(vector_blocks, context.defaultParallelism))
+    left = left.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
+    right = right.withColumn("cell", F.pmod("block", F.lit(cells))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    # A fixed number of partitions, as small blocks take long to compare.
+    pairs = left.join(right.repartition(max(cells, context.defaultParallelism), *key), key).select("queries", "vectors")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInArrow(run, from_arrow_schema(schema))

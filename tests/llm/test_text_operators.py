@@ -158,13 +158,17 @@ def test_toxicity_learns_from_the_ends_of_long_texts(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 5 == 0) for r in scores if r.doc_id >= 300)
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, small_blocks):
+    for name, rows in {"QUERY_ROWS": 3, "QUERIES_AT_ONCE": 2, "VECTOR_ROWS": 5, "BLOCKS_IN_CELL": 2}.items() if small_blocks else ():
+        monkeypatch.setattr(vector_search, name, rows)
     rng = random.Random(6)
     rows = [(i, [round(rng.uniform(-1, 1), 1) for _ in range(40)]) for i in range(120)]
     rows += [(200, None), (201, [None] * 40), (202, [float("nan")] * 40), (203, [1.0]), (204, [1e6] * 40), (205, rows[3][1])]
+    rows += [(2**60 + 20, rows[7][1]), (2**60 + 21, rows[7][1]), (None, rows[7][1])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = vector_search.nearest(table.filter("vec_id % 20 = 0"), table, k=7).collect()
-    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows if v and None not in v and not any(map(math.isnan, v))}
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows if i is not None and v and None not in v and not any(map(math.isnan, v))}
     expected = set()
     for q in (i for i in whole if i % 20 == 0):
         scores = [(-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q])]
