@@ -12,11 +12,14 @@ All numbers are little-endian.  The last block is filled up with zeros.
 
 from __future__ import annotations
 
+import struct
 import unicodedata
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +28,12 @@ from tokenizers import Tokenizer
 
 from tastegraph.llm.batches import ROWS, texts
 from tastegraph.llm.range_coder import BLOCK, MAX_ID, checksums, decode_blocks, encode_blocks
-from tastegraph.llm.vocabularies import Remembered, Vocabulary, byte_letters
+from tastegraph.llm.vocabularies import Vocabulary, byte_letters
 
 MAGIC, VERSION = b"TIDS", 1
 LANES = 1024
-PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+END = "\0"  # stands for the end of a word
+PARTS = r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+"
 
 
 def write_segment(documents: list[bytes]) -> bytes:
@@ -73,29 +77,35 @@ def read_segment(segment: bytes) -> list[bytes]:
     return [buffer[a:b].tobytes() for a, b in zip((stops - 4 * sizes).tolist(), stops.tolist())]
 
 
+def is_plain(text: str) -> bool:
+    """Whether Python and the tokenizer surely agree on a text's letters: no control or unassigned characters, nothing to compose."""
+    return text.isprintable() and unicodedata.is_normalized("NFC", text)
+
+
 class WordEncoder:
     """Ids of a lower-casing BPE file with word ends, which drops white space.
 
-    No token spans white space, so each distinct word is encoded once.  Words
-    beyond plain letters and marks go through the tokenizer as a whole.
+    Word ends become a byte of their own that no plain text has, and joins to
+    the letter before it first; tiktoken then merges all words of a text in one
+    call.  No token spans white space, so words that aren't plain can go
+    through the file's own tokenizer apart from the others.
     """
 
     def __init__(self, path: str):
+        vocabulary = Vocabulary.read(path)
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = tuple(Vocabulary.read(path).special)
-        self.letters = dict(enumerate(byte_letters()))
+        self.special = tuple(vocabulary.special)
         self.parts = regex.compile(PARTS)
-        self.words = Remembered(self.word)
-        self.pieces = Remembered(self.piece)
-
-    def piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        byte = {letter: b for b, letter in enumerate(byte_letters())} | {END: 0}
+        tokens = {token.replace("</w>", END): i for token, i in vocabulary.ids.items() if token not in vocabulary.special}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in tokens.items()}
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def word(self, word: str) -> bytes:
-        if not word.isprintable() or not unicodedata.is_normalized("NFC", word):
-            return self.whole(word)
-        return b"".join(map(self.pieces.__getitem__, self.parts.findall(word.replace("Σ", "σ").lower())))
+    def plain(self, text: str) -> bytes:
+        words = text.replace("Σ", "σ").lower().split()
+        parts = [word if word.isalpha() else END.join(self.parts.findall(word)) for word in words]
+        ids = self.words.encode_ordinary(END.join([*parts, ""]))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -103,7 +113,11 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return self.whole(text)
-        return b"".join(map(self.words.__getitem__, text.split(" ")))
+        text = text.replace("\n", " ")
+        if is_plain(text):
+            return self.plain(text)
+        runs = groupby(text.split(" "), is_plain)
+        return b"".join((self.plain if plain else self.whole)(" ".join(words)) for plain, words in runs)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:

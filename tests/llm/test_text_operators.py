@@ -78,6 +78,26 @@ def test_cuts_are_the_cheapest():
         assert spent == cost[places[-1]]
 
 
+def test_word_encoder_agrees_with_the_tokenizer():
+    # Made up for the test: texts whose letters, spaces and word ends are easy to get wrong.
+    odd = ["", " ", "\n\n", "a\0b \0", "İstanbul ΣΑΣ ΑΣ's", "e\u0301 x\xa0y\u200bz", "it's 'S 'RE '' 123 ٣٤ ½", "<|endoftext|> a", "a b\tc\r\nd"]
+    odd += ["漢字" * 3000, "x" * 20_000, "</w> w</w>", "👍🏽 a_b", "ǅ ß ẞ", "Ā Ā</w>", "plain words e\u0301 and more words"]
+    encoder, tokenizer = token_files.WordEncoder(WORD_BPE), Tokenizer.from_file(WORD_BPE)
+    for text in [*odd, " ".join(odd)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_range_coder_predicts_repeated_ids():
+    rng = np.random.default_rng(5)
+    phrase = rng.integers(0, 50_000, 40)
+    mixed = np.where(rng.random(9000) < 0.02, rng.integers(0, range_coder.MAX_ID, 9000), np.resize(phrase, 9000))
+    for ids, most in ((mixed, 0.6), (np.zeros(9000), 0.1), (np.full(9000, range_coder.MAX_ID - 1), 0.1)):
+        document = ids.astype("<u4").tobytes()
+        segment = token_files.write_segment([document])
+        assert token_files.read_segment(segment) == [document]
+        assert len(segment) < most * len(document) / 2
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tmp_path):
     token_files.write_token_files(docs, WORD_BPE, str(tmp_path / "full"))
     start = 0
