@@ -86,9 +86,20 @@ def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> Data
     and the same hash bucket, and keep the group in which they end.  So no
     pair is lost, and no window holds a row per user however many a product has.
 
-    Candidates are verified by exact overlap (expanding the smaller
+    Users that two products share lie in both prefixes, or behind the prefix
+    that ends first.  So the users shared in the prefixes and the longer rest
+    bound the overlap, and pairs that can't reach the threshold are dropped.
+
+    The other candidates are verified by exact overlap (expanding the smaller
     audience) and kept when den * n_common >= num * n_union.
     """
+    candidates = prefix_candidates(audience, num, den)
+    verified = pair_overlap(candidates, audience)
+    return verified.filter(F.col("n_common") * den >= F.col("n_union") * num)
+
+
+def prefix_candidates(audience: DataFrame, num: int = 1, den: int = 2) -> DataFrame:
+    """(product_a, product_b) of all pairs that may reach num/den, by the users that their prefixes share."""
     sizes = audience_sizes(audience)
     freq = audience.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
     placed = audience.join(freq, "user_id").withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_BUCKETS)))
@@ -96,17 +107,20 @@ def exact_similar_pairs(audience: DataFrame, num: int = 1, den: int = 2) -> Data
     before = Window.partitionBy("product_id").orderBy("f", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix_len = F.expr(f"n_users - (n_users * {num} + {den} - 1) div {den} + 1")
     groups = groups.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("before") < prefix_len)
-    prefix = placed.join(groups.select("product_id", "f", "bucket", "n_users"), ["product_id", "f", "bucket"])
-    pa = prefix.select(F.col("product_id").alias("pa"), "user_id", F.col("n_users").alias("na"))
-    pb = prefix.select(F.col("product_id").alias("pb"), "user_id", F.col("n_users").alias("nb"))
-    candidates = (
+    groups = groups.withColumn("rest", F.col("n_users") - F.sum("n").over(Window.partitionBy("product_id")))
+    prefix = placed.join(groups.select("product_id", "f", "bucket", "n_users", "rest"), ["product_id", "f", "bucket"])
+    pa = prefix.select(F.col("product_id").alias("product_a"), "user_id", F.col("n_users").alias("na"), F.col("rest").alias("rest_a"))
+    pb = prefix.select(F.col("product_id").alias("product_b"), "user_id", F.col("n_users").alias("nb"), F.col("rest").alias("rest_b"))
+    # The threshold in terms of the overlap: n_common * (num + den) >= (na + nb) * num.
+    needed = (F.col("na") + F.col("nb")) * num - F.greatest("rest_a", "rest_b") * (num + den)
+    return (
         pa.join(pb, "user_id")
-        .filter((F.col("pa") < F.col("pb")) & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
-        .select(F.col("pa").alias("product_a"), F.col("pb").alias("product_b"))
-        .distinct()
+        .filter((F.col("product_a") < F.col("product_b")) & (F.greatest("na", "nb") * num <= F.least("na", "nb") * den))
+        .groupBy("product_a", "product_b", needed.alias("needed"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .filter(F.col("shared") * (num + den) >= F.col("needed"))
+        .select("product_a", "product_b")
     )
-    verified = pair_overlap(candidates, audience)
-    return verified.filter(F.col("n_common") * den >= F.col("n_union") * num)
 
 
 def co_occurring_pairs(audience: DataFrame) -> DataFrame:
