@@ -43,13 +43,18 @@ def minhash_signatures(
     """Per key, the least h_k over its members for k = 0 .. num_hashes-1.
 
     Repeated (key, member) rows need no de-duplication because ``min`` is
-    idempotent.  The hashes are plain arithmetic inside generated code and
-    the ``min`` aggregates are reduced map-side, so only one small row per
-    key and map task crosses the shuffle, however hot the key.
+    idempotent.  The hashes are plain arithmetic inside generated code.
+
+    A signature is a hundred times as large as a membership, so memberships
+    are brought together by key first, and then about one signature per key
+    crosses the shuffle instead of one per key and input file.  They are dealt
+    by a hash of the key, which leaves Spark free to split the part of a very
+    frequent key over several tasks.
     """
     coeffs = hash_coefficients(num_hashes, seed)
     hashes = [minhash_sql(member, a, b) for a, b in coeffs]
-    return chunked_min_array(memberships.select(key, member), key, hashes, "signature", chunk)
+    dealt = memberships.select(key, member, F.xxhash64(key).alias("_deal")).hint("rebalance", "_deal")
+    return chunked_min_array(dealt, key, hashes, "signature", chunk)
 
 
 def merge_signatures(left: DataFrame, right: DataFrame, key: str = "product_id") -> DataFrame:

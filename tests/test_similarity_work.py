@@ -1,19 +1,20 @@
-"""Product similarity: only pairs that can be similar are compared."""
+"""Product similarity: only pairs that can be similar are compared, and signatures are made where a product's users meet."""
 
 from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 
-from tastegraph.operators import similarity
+from tastegraph.operators import minhash, similarity
 from tastegraph.plans.catalog import JOBS
 from tests.conftest import data_root
 from tests.test_plans import plan_text
 
 # Jobs that look for all similar pairs.
-EXACT_JOBS = ["product_families"]
+EXACT_JOBS = ["product_families", "lsh_recall_vs_exact"]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -37,3 +38,8 @@ def test_popular_products_with_few_common_users_are_no_candidates(spark, num, de
     assert found == similar
     # Nearly all of the 1,225 pairs share a user.
     assert similarity.prefix_candidates(audience).count() < 50
+
+
+def test_memberships_meet_before_signatures_are_made(spark):
+    text = plan_text(minhash.minhash_signatures(spark.range(50).selectExpr("id % 7 AS product_id", "id AS user_id")))
+    assert re.search(r"REBALANCE_PARTITIONS_BY_COL", text)
