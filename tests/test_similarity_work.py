@@ -14,7 +14,7 @@ from tests.conftest import data_root
 from tests.test_plans import plan_text
 
 # Jobs that look for all similar pairs.
-EXACT_JOBS = ["product_families", "lsh_recall_vs_exact"]
+EXACT_JOBS = ["product_families", "lsh_recall_vs_exact", "exact_similar_products"]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
