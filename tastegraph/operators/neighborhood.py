@@ -53,23 +53,36 @@ def with_deviations(train: DataFrame) -> DataFrame:
 
 
 def pair_co_raters(train: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each (product_id, neighbor_id) pair, the users who rated both.
+    """For each of the distinct (product_id, neighbor_id) pairs, the users who rated both.
 
     Returns product_id, neighbor_id, user_id, x (rating of product_id),
     y (rating of neighbor_id) and dev (x minus that user's mean over their
-    other products).  Each user's ratings of requested products meet the
-    user's other ratings, in cells of bounded size however much a user rated,
-    and only needed pairs stay.
+    other products).  A user's ratings meet each other in cells of bounded size
+    however much a user rated.  Two ratings meet once, smaller product first,
+    and only then take the directions that are asked for.
     """
     rated = with_deviations(train)
-    asked = rated.join(pairs.select("product_id").distinct(), "product_id", "left_semi")
-    left = asked.select("user_id", "product_id", F.col("rating").alias("x"), "dev", "deg")
-    right = rated.select("user_id", F.col("product_id").alias("neighbor_id"), F.col("rating").alias("y"), "deg")
-    return (
-        pair_within(left, right, "user_id", ("product_id", "neighbor_id"), "deg")
-        .filter(F.col("product_id") != F.col("neighbor_id"))
-        .join(pairs.select("product_id", "neighbor_id"), ["product_id", "neighbor_id"], "left_semi")
-        .select("product_id", "neighbor_id", "user_id", "x", "y", "dev")
+    low, high = (
+        rated.select("user_id", F.col("product_id").alias(end), F.col("rating").alias(f"{end}_rating"), F.col("dev").alias(f"{end}_dev"), "deg")
+        for end in ("low", "high")
+    )
+    asked = pairs.select(
+        F.least("product_id", "neighbor_id").alias("low"),
+        F.greatest("product_id", "neighbor_id").alias("high"),
+        (F.col("product_id") < F.col("neighbor_id")).alias("rising"),
+    )
+    met = pair_within(low, high, "user_id", ("low", "high"), "deg").filter("low < high").join(asked, ["low", "high"])
+
+    def directed(name: str, rising: str, falling: str):
+        return F.when(F.col("rising"), F.col(rising)).otherwise(F.col(falling)).alias(name)
+
+    return met.select(
+        directed("product_id", "low", "high"),
+        directed("neighbor_id", "high", "low"),
+        "user_id",
+        directed("x", "low_rating", "high_rating"),
+        directed("y", "high_rating", "low_rating"),
+        directed("dev", "low_dev", "high_dev"),
     )
 
 
