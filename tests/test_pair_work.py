@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from tastegraph.operators import neighborhood
+from tastegraph.operators import neighborhood, similarity
+from tastegraph.plans import data
 from tests.test_plans import plan_text
 
 
@@ -21,3 +22,14 @@ def test_two_ratings_of_a_user_meet_once_for_both_directions(spark):
         (3, 1, 1, 5.0, 2.0, 2.0),
     ]
     assert re.search(r"low#\d+L < high#\d+L", plan_text(found))
+
+
+def test_counted_pairs_are_not_joined_again(spark):
+    audience = spark.range(60).selectExpr("id % 7 AS product_id", "id % 11 AS user_id").distinct()
+    optimized = similarity.co_occurring_pairs(audience)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in optimized.split("Aggregate")[0]
+
+
+def test_audience_is_written_once(spark, sf0001):
+    files = data.RatingData(spark, sf0001, stage_train=True).audience.inputFiles()
+    assert files and all("/runs/audience-" in name for name in files)
