@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,19 @@ BAND_ROWS = 5
 NUM_HASHES = 180
 HASH_SEED = 1
 NEIGHBOURS_K = 10
+# Rating events for one task, where events are dealt by key.
+TASK_EVENTS = 1_000_000
+
+
+def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events dealt by user and product.
+
+    A larger table makes more parts, not larger ones, so jobs that group or
+    join by this key need no more memory for a task.
+    """
+    events = tables.read_video_ratings(spark, data_dir)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(events.count() / TASK_EVENTS))
+    return events.repartition(parts, "user_id", "product_id")
 
 
 class RatingData:

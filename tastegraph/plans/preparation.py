@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import cleaning, profiles, split
-from tastegraph.plans.data import RatingData
+from tastegraph.plans.data import RatingData, keyed_events
 from tastegraph.session import run_dir
 
 
@@ -28,7 +28,7 @@ def rating_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys rated with two or more distinct present values."""
-    return cleaning.conflicting_rating_keys(RatingData(spark, data_dir).events)
+    return cleaning.conflicting_rating_keys(keyed_events(spark, data_dir))
 
 
 def holdout_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Jobs over product pairs: pairs cross the network once."""
+"""Jobs over product pairs and rating keys: pairs cross the network once, and a task's memory doesn't grow with the table."""
 
 from __future__ import annotations
 
+import math
+import os
 import re
 
+import pytest
+
 from tastegraph.operators import neighborhood, similarity
 from tastegraph.plans import data
+from tastegraph.plans.catalog import JOBS
+from tests.conftest import data_root
 from tests.test_plans import plan_text
 
 
@@ -33,3 +39,13 @@ def test_counted_pairs_are_not_joined_again(spark):
 def test_audience_is_written_once(spark, sf0001):
     files = data.RatingData(spark, sf0001, stage_train=True).audience.inputFiles()
     assert files and all("/runs/audience-" in name for name in files)
+
+
+@pytest.mark.parametrize("name", ["conflicting_rating_keys"])
+def test_more_events_make_more_parts(spark, name, monkeypatch):
+    folder = os.path.join(data_root(), "sf0.001")
+    events = spark.read.parquet(os.path.join(folder, "video_ratings.parquet")).count()
+    monkeypatch.setattr(data, "TASK_EVENTS", 100)
+    parts = math.ceil(events / 100)
+    assert parts > 8
+    assert re.search(rf"hashpartitioning\(user_id#\d+L?, product_id#\d+L?, {parts}\)", plan_text(JOBS[name](spark, folder)))
