@@ -62,7 +62,7 @@ def holdout_conflicting_truths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose user, product or both have no training rating."""
-    return RatingData(spark, data_dir).cold
+    return RatingData(spark, data_dir, events=keyed_events(spark, data_dir)).cold
 
 
 def training_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_audience_is_written_once(spark, sf0001):
     assert files and all("/runs/audience-" in name for name in files)
 
 
-@pytest.mark.parametrize("name", ["conflicting_rating_keys"])
+@pytest.mark.parametrize("name", ["conflicting_rating_keys", "cold_start_requests"])
 def test_more_events_make_more_parts(spark, name, monkeypatch):
     folder = os.path.join(data_root(), "sf0.001")
     events = spark.read.parquet(os.path.join(folder, "video_ratings.parquet")).count()
